@@ -23,6 +23,7 @@ one source server:
 * Oracle ``[commit_scn, scn]`` (``commit_scn`` falls back to ``scn``)
 * SQL Server ``[commit_lsn, change_lsn, event_serial_no]``, LSNs as integers
 * MongoDB ``[clusterTime.t, clusterTime.i]``
+* other feeds ``[source.pos]``
 """
 
 from __future__ import annotations
@@ -81,7 +82,8 @@ def position(env: Column, connector: Column) -> Column:
             .when(connector == "sqlserver",
                   F.array(enc.hex_lsn(src["commit_lsn"]), enc.hex_lsn(src["change_lsn"]),
                           F.coalesce(_long(src["event_serial_no"]), F.lit(0).cast("bigint"))))
-            .when(connector == "mongodb", F.array(_long(ts["t"]), _long(ts["i"]))))
+            .when(connector == "mongodb", F.array(_long(ts["t"]), _long(ts["i"])))
+            .otherwise(F.array(_long(src["pos"]))))
 
 
 def parse_envelopes(messages: DataFrame, value: str = "msg_value") -> DataFrame:

@@ -26,3 +26,15 @@ def expand_array(df: DataFrame, array: Column | str, position: str = "pos", elem
     exploded = df.select(*keep, F.posexplode_outer(arr).alias("_p", element))
     place = (F.col("_p") + 1) if one_based else F.col("_p")
     return exploded.select(*keep, place.cast("int").alias(position), element)
+
+
+def document_fields(df: DataFrame, document: str, paths: dict[str, tuple[str, str]],
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """Typed columns from JSON documents: output name to (JSON path, Spark type).
+
+    A missing path, a null, invalid JSON or a value that does not convert
+    gives null.
+    """
+    v = F.try_parse_json(F.col(document))
+    return df.select(*keep, *[F.try_variant_get(v, path, dtype).alias(name)
+                              for name, (path, dtype) in paths.items()])

@@ -41,9 +41,11 @@ def versions_for(spark: SparkSession, data_dir: str, table: CapturedTable) -> li
     return table.versions()
 
 
-def registry(spark: SparkSession, data_dir: str,
-             tables=D.ALL_TABLES) -> dict[str, tuple[CapturedTable, list[Version]]]:
-    return {t.name: (t, versions_for(spark, data_dir, t)) for t in tables}
+def registry(spark: SparkSession, data_dir: str, tables=D.ALL_TABLES,
+             topic_prefix: str | None = None) -> dict[str, tuple[CapturedTable, list[Version]]]:
+    """Declared tables with their schema versions, optionally only those of some topics."""
+    chosen = [t for t in tables if topic_prefix is None or t.topic.startswith(topic_prefix)]
+    return {t.name: (t, versions_for(spark, data_dir, t)) for t in chosen}
 
 
 def table_events(spark: SparkSession, data_dir: str, table: CapturedTable,
@@ -72,11 +74,11 @@ def table_records(spark: SparkSession, data_dir: str, table: CapturedTable,
 def feed_events(spark: SparkSession, data_dir: str, topic_prefix: str | None = None) -> DataFrame:
     """Distinct accepted events of a mixed feed, with ``row_key`` text."""
     events = cap.distinct_events(messages(spark, data_dir, topic_prefix=topic_prefix))
-    classified = cap.classify_feed(env.parse_envelopes(events), registry(spark, data_dir))
+    classified = cap.classify_feed(env.parse_envelopes(events), registry(spark, data_dir, topic_prefix=topic_prefix))
     return classified.where(~F.col("tombstone") & F.col("reason").isNull())
 
 
 def feed_records(spark: SparkSession, data_dir: str, topic_prefix: str | None = None) -> DataFrame:
     """Every distinct topic record of a mixed feed, classified."""
     records = cap.deliveries(messages(spark, data_dir, topic_prefix=topic_prefix))
-    return cap.classify_feed(env.parse_envelopes(records), registry(spark, data_dir))
+    return cap.classify_feed(env.parse_envelopes(records), registry(spark, data_dir, topic_prefix=topic_prefix))

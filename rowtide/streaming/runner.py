@@ -23,7 +23,8 @@ def run_to_completion(start: Callable[[], StreamingQuery], stop_after_batches: i
 
     With ``stop_after_batches`` the query is stopped once that many
     micro-batches have completed and started again on the same checkpoint,
-    which must then resume where it stopped.
+    which must then resume where it stopped. A query with an
+    ``availableNow`` trigger ends by itself once its input is done.
     """
     q = start()
     if stop_after_batches:
@@ -47,6 +48,8 @@ def _finish(q: StreamingQuery) -> None:
     finally:
         if q.isActive:
             q.stop()
+        else:
+            q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
 

@@ -246,12 +246,16 @@ def superset_fields(versions: list[Version]) -> tuple[Field, ...]:
     return tuple(out.values())
 
 
-def _by_version(ver: Column, values: list[tuple[int, Column]]) -> Column:
-    first = values[0][1]
-    if all(str(c._jc) == str(first._jc) for _, c in values):
-        return first
+def _by_version(ver: Column, values: list[tuple[int, object, Column]]) -> Column:
+    """Pick the value of the version in force; ``values`` holds (number, identity, value).
+
+    Versions whose values share an identity (same source column and type)
+    share one branch, so unchanged columns stay plain column reads.
+    """
+    if len({ident for _, ident, _ in values}) == 1:
+        return values[0][2]
     expr = None
-    for number, c in values:
+    for number, _, c in values:
         cond = ver == number
         expr = F.when(cond, c) if expr is None else expr.when(cond, c)
     return expr
@@ -287,25 +291,29 @@ def with_typed_images(df: DataFrame, images: dict[str, str], pos: Column, versio
         fits_by_version = []
         for v in versions:
             fits = p["_corrupt"].isNull()
+            checks = []
             for f in v.fields:
                 raw = p[f.name]
                 if f.encoding != "plain":
                     fits = fits & (raw.isNull() | decoded[f.name].isNotNull())
+                    checks.append((f.name, "decoded"))
                 elif f.type != sup_type[f.name]:
                     fits = fits & (raw.isNull() | raw.try_cast(f.type).isNotNull())
-            fits_by_version.append((v.number, fits))
+                    checks.append((f.name, f.type))
+            fits_by_version.append((v.number, tuple(checks), fits))
         cols = []
         for f, ident in zip(last.fields, last.identities):
             per_version = []
             for v in versions:
                 if ident in v.identities:
                     src = v.fields[v.identities.index(ident)].name
-                    value = decoded[src]
+                    value, same = decoded[src], ("column", src)
                 elif f.default is not None:
-                    value = F.expr(f.default)
+                    value, same = F.expr(f.default), ("default", f.default)
                 else:
-                    value = F.lit(None)
-                per_version.append((v.number, value.cast(f.type)))
+                    value, same = F.lit(None), ("null",)
+                cast = value if (same[0] == "column" and sup_type[same[1]] == f.type) else value.cast(f.type)
+                per_version.append((v.number, same, cast))
             cols.append(_by_version(v_col, per_version).alias(f.name))
         cols.append(_by_version(v_col, fits_by_version).alias("_fits"))
         typed[out] = F.when(p.isNotNull(), F.struct(*cols))

@@ -273,3 +273,35 @@ def running_totals_stream(records: DataFrame, key: Sequence[str], value: str, or
 
     return (records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**trigger_options(available_now)).start())
+
+
+def table_changelog_stream(messages: DataFrame, table: CapturedTable, versions: list[Version],
+                           columns: Sequence[str], target: str, lines_target: str, checkpoint: str,
+                           available_now: bool = False) -> StreamingQuery:
+    """A captured table's changelog as a stream, each event once, also printed as lines.
+
+    The table is declared by ``table`` (schema and key). Each distinct value
+    text is kept once across the stream (its SHA-256 in the state store),
+    decoded under the declared schema, and expanded into ``+I/-U/+U/-D``
+    rows with their position. Per micro-batch the rows go to a committed
+    part of ``target`` and their printed form (``kind[v1, v2, ...]``) to a
+    part of ``lines_target``.
+    """
+    mine = messages.where((F.col("topic") == table.topic) & F.col("msg_value").isNotNull())
+    distinct = mine.withColumn("_h", _value_hash()).dropDuplicates(["_h"])
+    tag = keyed.run_tag(checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = cap.accepted(cap.decode_table(env.parse_envelopes(batch), table, versions))
+        rows = cl.to_changelog(events, columns, keep=("pos",)).select("kind", *columns, "pos").persist()
+        try:
+            keyed.write_part(rows, keyed.batch_part(target, tag, batch_id))
+            printed = rows.select(cl.changes_as_text(rows, columns).alias("value"))
+            part = keyed.batch_part(lines_target, tag, batch_id)
+            if not keyed.committed(batch.sparkSession, part):
+                printed.write.mode("overwrite").option("lineSep", "\n").text(part)
+        finally:
+            rows.unpersist()
+
+    return (distinct.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**trigger_options(available_now)).start())

@@ -132,11 +132,8 @@ def stored_rows(spark: SparkSession, target: str, before_part: str | None = None
     paths = ([newest] if newest else []) + parts
     if not paths:
         return None
-    out = None
-    for p in paths:
-        df = spark.read.parquet(p)
-        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
-    return out
+    # One scan over every part keeps the plan flat however many parts there are.
+    return spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
 def live_rows(spark: SparkSession, target: str, key: Sequence[str], order: str = "pos") -> DataFrame | None:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql.streaming import StreamingQuery
 
-# The reference trigger interval of the capture jobs: one micro-batch, and
+# The trigger interval of the capture jobs: one micro-batch, and
 # one checkpoint, every 3 seconds.
 CHECKPOINT_INTERVAL = "3 seconds"
 

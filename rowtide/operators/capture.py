@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators import envelopes as env
-from rowtide.operators.schemas import Field, Version, build_versions, with_typed_images
+from rowtide.operators.columns import compute_once
+from rowtide.operators.schemas import Field, Version, build_versions, typed_image_columns, with_typed_images
 
 
 @dataclass(frozen=True)
@@ -92,12 +93,16 @@ def classify_feed(envelopes: DataFrame, tables: dict[str, tuple[CapturedTable, l
     images are computed once, as their own columns, and only for that
     table's rows.
     """
-    df = envelopes
-    typed = []
+    parsed_all: dict[str, Column] = {}
+    typed_all: dict[str, Column] = {}
     for i, (name, (table, versions)) in enumerate(tables.items()):
-        df = with_typed_images(df, {f"_b{i}": "before_json", f"_a{i}": "after_json"}, F.col("pos"),
-                               versions, table.zone, only=F.col("table_name") == name)
-        typed += [f"_b{i}", f"_a{i}"]
+        parsed, typed = typed_image_columns({f"_b{i}": "before_json", f"_a{i}": "after_json"}, versions,
+                                            table.zone, only=("table_name", name), suffix=str(i))
+        parsed_all.update(parsed)
+        typed_all.update(typed)
+    # All tables' images are parsed in one generator step, each only for its own rows.
+    df = compute_once(envelopes, parsed_all).withColumns(typed_all).drop(*parsed_all)
+    typed = list(typed_all)
     reason = None
     row_key = None
     for i, (name, (table, versions)) in enumerate(tables.items()):

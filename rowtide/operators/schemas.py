@@ -13,6 +13,7 @@ is read to the driver to build parse schemas. Rows never are.
 
 from __future__ import annotations
 
+import functools
 import re
 from dataclasses import dataclass, field, replace
 
@@ -261,33 +262,34 @@ def _by_version(ver: Column, values: list[tuple[int, object, Column]]) -> Column
     return expr
 
 
-def with_typed_images(df: DataFrame, images: dict[str, str], pos: Column, versions: list[Version],
-                      zone: str | None = None, only: Column | None = None) -> DataFrame:
-    """Parse JSON image columns under the version in force at ``pos``.
+@functools.lru_cache(maxsize=256)
+def _typed_columns(images: tuple[tuple[str, str], ...], pos: str, versions: tuple[Version, ...],
+                   zone: str | None, only: tuple[str, str] | None, suffix: str,
+                   context: int) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The parse columns and the typed-image columns of :func:`with_typed_images`.
 
-    ``images`` maps an output column to the JSON text column it decodes.
-    Each output is null for a null image (or where ``only`` is false), else
-    a struct of the newest version's columns decoded to their declared
-    types, plus ``_fits``: whether every field fitted its declared type
-    (JSON type, integer range, decodable encoding) under the version it was
-    written in. Each image is parsed once, under :func:`superset_fields`.
+    Column expressions are immutable, so they are built once per table and
+    schema history (and Spark context) and reused by every later plan.
     """
+    versions = list(versions)
     last = versions[-1]
     sup = superset_fields(versions)
     schema = _json_schema(sup)
-    ver = version_index(pos, versions) if len(versions) > 1 else F.lit(0)
-    parsed = {}
-    for out, src in images.items():
-        wanted = F.col(src).isNotNull() if only is None else (F.col(src).isNotNull() & only)
+    ver_name = f"_ver{suffix}"
+    ver = version_index(F.col(pos), versions) if len(versions) > 1 else F.lit(0)
+    parsed = {ver_name: ver}
+    for out, src in images:
+        wanted = F.col(src).isNotNull()
+        if only is not None:
+            wanted = wanted & (F.col(only[0]) == only[1])
         parsed[f"_p_{out}"] = F.when(wanted, F.from_json(
             F.col(src), schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}))
-    df = compute_once(df, {**parsed, "_ver": ver})
-    v_col = F.col("_ver")
+    v_col = F.col(ver_name)
     typed = {}
-    for out in images:
+    sup_type = {f.name: f.type for f in sup}
+    for out, _ in images:
         p = F.col(f"_p_{out}")
         decoded = {f.name: _decode(p[f.name], f, zone) for f in sup}
-        sup_type = {f.name: f.type for f in sup}
         fits_by_version = []
         for v in versions:
             fits = p["_corrupt"].isNull()
@@ -317,7 +319,42 @@ def with_typed_images(df: DataFrame, images: dict[str, str], pos: Column, versio
             cols.append(_by_version(v_col, per_version).alias(f.name))
         cols.append(_by_version(v_col, fits_by_version).alias("_fits"))
         typed[out] = F.when(p.isNotNull(), F.struct(*cols))
-    return df.withColumns(typed).drop(*parsed, "_ver")
+    return parsed, typed
+
+
+def _context_id() -> int:
+    from pyspark import SparkContext
+    return id(SparkContext._active_spark_context)
+
+
+def typed_image_columns(images: dict[str, str], versions: list[Version], zone: str | None = None,
+                        only: tuple[str, str] | None = None, pos: str = "pos",
+                        suffix: str = "") -> tuple[dict[str, Column], dict[str, Column]]:
+    """Columns to add in two steps: the parses (behind :func:`compute_once`), then the typed images.
+
+    ``only`` = (column, value) parses only rows where that column equals the
+    value; ``suffix`` keeps the helper columns of several tables apart.
+    """
+    return _typed_columns(tuple(images.items()), pos, tuple(versions), zone, only, suffix, _context_id())
+
+
+def with_typed_images(df: DataFrame, images: dict[str, str], pos: Column, versions: list[Version],
+                      zone: str | None = None, only: Column | None = None) -> DataFrame:
+    """Parse JSON image columns under the version in force at ``pos``.
+
+    ``images`` maps an output column to the JSON text column it decodes.
+    Each output is null for a null image (or where ``only`` is false), else
+    a struct of the newest version's columns decoded to their declared
+    types, plus ``_fits``: whether every field fitted its declared type
+    (JSON type, integer range, decodable encoding) under the version it was
+    written in. Each image is parsed once, under :func:`superset_fields`.
+    """
+    df = df.withColumn("_pos_for_images", pos)
+    parsed, typed = typed_image_columns(images, versions, zone, pos="_pos_for_images")
+    if only is not None:
+        parsed = {k: (F.when(only, c) if k.startswith("_p_") else c) for k, c in parsed.items()}
+    df = compute_once(df, parsed)
+    return df.withColumns(typed).drop(*parsed, "_pos_for_images")
 
 
 def final_fields(versions: list[Version]) -> tuple[Field, ...]:

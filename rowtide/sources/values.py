@@ -29,7 +29,8 @@ def generate_stream(spark: SparkSession, n: int, rows_per_second: int, record: C
     """The same records as :func:`generate`, emitted at ``rows_per_second``.
 
     A rate source never ends by itself; records past index ``n - 1`` are
-    filtered out, and the runner stops the query once ``n`` records are out.
+    filtered out, and :func:`rowtide.streaming.runner.run_until_rows` stops
+    the query once the source has produced ``n`` rows.
     """
     rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
     return rate.where(F.col("value") < n).select(record(F.col("value")).alias(name))

@@ -67,3 +67,20 @@ def run_with_failure(start: Callable[[bool], StreamingQuery]) -> None:
     except Exception:  # the armed failure ends the first run
         pass
     _finish(start(False))
+
+
+def run_until_rows(start: Callable[[], StreamingQuery], rows: int, timeout_s: float = 300.0) -> None:
+    """Run a query over an endless source until it has read ``rows`` input rows, then stop it."""
+    q = start()
+    deadline = time.time() + timeout_s
+    try:
+        while q.isActive and time.time() < deadline:
+            if sum(p.get("numInputRows", 0) for p in q.recentProgress) >= rows:
+                break
+            time.sleep(0.2)
+    finally:
+        if q.isActive:
+            q.processAllAvailable()
+            q.stop()
+    if q.exception() is not None:
+        raise q.exception()

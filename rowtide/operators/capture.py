@@ -93,16 +93,14 @@ def classify_feed(envelopes: DataFrame, tables: dict[str, tuple[CapturedTable, l
     images are computed once, as their own columns, and only for that
     table's rows.
     """
-    parsed_all: dict[str, Column] = {}
-    typed_all: dict[str, Column] = {}
+    df = envelopes
+    typed: list[str] = []
     for i, (name, (table, versions)) in enumerate(tables.items()):
-        parsed, typed = typed_image_columns({f"_b{i}": "before_json", f"_a{i}": "after_json"}, versions,
-                                            table.zone, only=("table_name", name), suffix=str(i))
-        parsed_all.update(parsed)
-        typed_all.update(typed)
-    # All tables' images are parsed in one generator step, each only for its own rows.
-    df = compute_once(envelopes, parsed_all).withColumns(typed_all).drop(*parsed_all)
-    typed = list(typed_all)
+        parsed, images = typed_image_columns({f"_b{i}": "before_json", f"_a{i}": "after_json"}, versions,
+                                             table.zone, only=("table_name", name), suffix=str(i))
+        # One step per table keeps each generated method small.
+        df = compute_once(df, parsed).withColumns(images).drop(*parsed)
+        typed += list(images)
     reason = None
     row_key = None
     for i, (name, (table, versions)) in enumerate(tables.items()):

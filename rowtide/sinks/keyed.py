@@ -21,6 +21,7 @@ aggregation combined map-side, so hot keys do not concentrate.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,17 +66,32 @@ def batch_part(target: str, tag: str, batch_id: int) -> str:
     return f"{target.rstrip('/')}/{_BATCHES}/b={tag}-{batch_id:012d}"
 
 
+def _attempts(spark: SparkSession, path: str) -> list[str]:
+    """The folders written for part ``path``: the part itself and its retries."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return [f"{parent}/{f}" for f in list_folders(spark, parent) if f == name or f.startswith(f"{name}.retry-")]
+
+
+def part_committed(spark: SparkSession, path: str) -> bool:
+    """Whether some attempt at part ``path`` was committed."""
+    return any(committed(spark, a) for a in _attempts(spark, path))
+
+
 def write_part(df: DataFrame, path: str) -> bool:
-    """Write ``df`` to ``path`` unless it is already committed; True when written.
+    """Write ``df`` as part ``path`` unless it is already committed; True when written.
 
-    A replayed part is still evaluated (into a no-op sink), so that a
-    streaming batch with state commits its state stores as usual.
+    Nothing is overwritten: when an earlier attempt left the folder
+    uncommitted, the rows go to a new ``.retry-`` folder beside it, and
+    readers take committed attempts only. A replayed part is still
+    evaluated (into a no-op sink), so that a streaming batch with state
+    commits its state stores as usual.
     """
     spark = df.sparkSession
-    if committed(spark, path):
+    if part_committed(spark, path):
         df.write.format("noop").mode("overwrite").save()
         return False
-    df.write.mode("overwrite").parquet(path)
+    target = path if not path_exists(spark, path) else f"{path}.retry-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(target)
     return True
 
 
@@ -100,10 +116,15 @@ def upsert_batch(changelog: DataFrame, target: str, key: Sequence[str], columns:
     return write_part(rows, batch_part(target, tag, batch_id))
 
 
+def _batch_of(part: str) -> tuple[str, int]:
+    tag, number = part.split("=", 1)[1].split(".retry-", 1)[0].rsplit("-", 1)
+    return tag, int(number)
+
+
 def _same_run_not_before(part: str, before: str) -> bool:
-    tag, number = part.split("=", 1)[1].rsplit("-", 1)
-    tag_b, number_b = before.split("=", 1)[1].rsplit("-", 1)
-    return tag == tag_b and int(number) >= int(number_b)
+    tag, number = _batch_of(part)
+    tag_b, number_b = _batch_of(before)
+    return tag == tag_b and number >= number_b
 
 
 def _parts(spark: SparkSession, target: str, before: str | None = None) -> tuple[list[str], str | None]:
@@ -116,10 +137,13 @@ def _parts(spark: SparkSession, target: str, before: str | None = None) -> tuple
         newest = f"{root}/{_COMPACTIONS}/{sorted(comps, key=lambda c: int(c.split('=')[1]))[-1]}"
         covered = {r["part"] for r in spark.read.json(f"{newest}/_covered").collect()}
     parts = []
+    taken: set[tuple[str, int]] = set()
     for b in list_folders(spark, f"{root}/{_BATCHES}"):
         if b in covered or (before is not None and _same_run_not_before(b, before)):
             continue
-        if committed(spark, f"{root}/{_BATCHES}/{b}"):
+        batch = _batch_of(b)
+        if batch not in taken and committed(spark, f"{root}/{_BATCHES}/{b}"):
+            taken.add(batch)
             parts.append(f"{root}/{_BATCHES}/{b}")
     return parts, newest
 
@@ -170,6 +194,6 @@ def compact(spark: SparkSession, target: str, key: Sequence[str], order: str = "
     # The list of replaced parts goes in before the rows are committed, so
     # that a committed compaction always names what it covers.
     spark.createDataFrame([(c,) for c in covered] or [("",)], "part string") \
-        .coalesce(1).write.mode("overwrite").json(f"{out}/_covered")
+        .coalesce(1).write.mode("errorifexists").json(f"{out}/_covered")
     latest.write.mode("append").parquet(out)
     return out

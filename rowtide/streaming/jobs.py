@@ -12,6 +12,7 @@ being late: none uses a watermark.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -137,12 +138,14 @@ def upsert_table_stream(messages: DataFrame, table: CapturedTable, versions: lis
 def write_versions(spark: SparkSession, target: str, versions: list[Version]) -> None:
     """Store a table's schema versions beside its data, so that a restart sees them."""
     path = f"{target.rstrip('/')}/_versions"
-    if keyed.committed(spark, path):
+    if keyed.part_committed(spark, path):
         return
+    if keyed.path_exists(spark, path):
+        path = f"{path}.retry-{uuid.uuid4().hex[:8]}"
     rows = [(v.number, list(v.from_pos) if v.from_pos else None,
              [f"{f.name}:{f.type}" for f in v.fields]) for v in versions]
     spark.createDataFrame(rows, "version int, from_pos array<bigint>, columns array<string>") \
-        .coalesce(1).write.mode("overwrite").json(path)
+        .coalesce(1).write.mode("errorifexists").json(path)
 
 
 def route_tables(routes: Sequence[tuple[str, str, str]], tables: Sequence[CapturedTable],
@@ -234,7 +237,7 @@ def running_totals_stream(records: DataFrame, key: Sequence[str], value: str, or
         spark = batch.sparkSession
         out_part = keyed.batch_part(output, tag, batch_id)
         state_part = keyed.batch_part(state, tag, batch_id)
-        if keyed.committed(spark, out_part) and keyed.committed(spark, state_part):
+        if keyed.part_committed(spark, out_part) and keyed.part_committed(spark, state_part):
             return
         batch.persist()
         try:
@@ -298,8 +301,10 @@ def table_changelog_stream(messages: DataFrame, table: CapturedTable, versions:
             keyed.write_part(rows, keyed.batch_part(target, tag, batch_id))
             printed = rows.select(cl.changes_as_text(rows, columns).alias("value"))
             part = keyed.batch_part(lines_target, tag, batch_id)
-            if not keyed.committed(batch.sparkSession, part):
-                printed.write.mode("overwrite").option("lineSep", "\n").text(part)
+            if not keyed.part_committed(batch.sparkSession, part):
+                if keyed.path_exists(batch.sparkSession, part):
+                    part = f"{part}.retry-{uuid.uuid4().hex[:8]}"
+                printed.write.mode("errorifexists").option("lineSep", "\n").text(part)
         finally:
             rows.unpersist()
 

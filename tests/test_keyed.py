@@ -39,3 +39,19 @@ def test_compaction_keeps_rows_and_markers(spark, scratch):
     keyed.upsert_batch(batch(spark, [(1, "late", [4], 1), (3, "c2", [6], 1)]), target, ["id"], ["id", "name"], "r", 2)
     assert live(spark, target) == [(3, "c2")]
     assert keyed.stored_rows(spark, target).where(F.col("id") == 1).count() >= 1
+
+
+def test_uncommitted_leftover_is_kept_and_ignored(spark, scratch):
+    import os
+    target = f"{scratch}/t"
+    part = keyed.batch_part(target, "r", 0)
+    # An attempt that died before committing: a folder with no _SUCCESS.
+    os.makedirs(part)
+    with open(f"{part}/leftover.txt", "w") as f:
+        f.write("partial")
+    keyed.upsert_batch(batch(spark, [(1, "a", [1], 1)]), target, ["id"], ["id", "name"], "r", 0)
+    assert os.path.exists(f"{part}/leftover.txt")
+    assert live(spark, target) == [(1, "a")]
+    assert keyed.part_committed(spark, part)
+    assert keyed.upsert_batch(batch(spark, [(1, "z", [9], 1)]), target, ["id"], ["id", "name"], "r", 0) is False
+    assert live(spark, target) == [(1, "a")]

@@ -10,9 +10,10 @@ event shapes are understood:
 
 :func:`parse_envelopes` parses the value once and derives, per message, the
 table (``namespace.table``), the normalised operation, the log position and
-the two row images as JSON text. :func:`classify` then decides whether each
-message is an accepted event or a reject, and why, by parsing the images
-under the table's declared schema. Everything is column expressions over one
+the two row images as JSON text. The functions of
+:mod:`rowtide.operators.capture` then decide whether each message is an
+accepted event or a reject, and why, by parsing the images under the
+table's declared schema. Everything is column expressions over one
 narrow stage; no rows move until a caller groups them.
 
 Positions are arrays of bigint compared element by element, and only within

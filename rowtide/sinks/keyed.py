@@ -184,10 +184,7 @@ def compact(spark: SparkSession, target: str, key: Sequence[str], order: str = "
         return out
     keys = list(key)
     cols = [c for c in rows.columns if c not in keys and c not in (order, "weight")]
-    row = F.struct(*[F.col(c) for c in cols], F.col(order).alias("_o"), F.col("weight").alias("_w"))
-    latest = (rows.groupBy(*keys).agg(F.max_by(row, F.struct(F.col(order), F.col("weight"))).alias("_r"))
-              .select(*keys, *[F.col("_r")[c].alias(c) for c in cols],
-                      F.col("_r")["_o"].alias(order), F.col("_r")["_w"].alias("weight")))
+    latest = changes_per_key(rows, keys, cols, order)
     covered = [p.rsplit("/", 1)[1] for p in parts]
     if newest:
         covered += [r["part"] for r in spark.read.json(f"{newest}/_covered").collect()]

@@ -55,3 +55,23 @@ def test_uncommitted_leftover_is_kept_and_ignored(spark, scratch):
     assert keyed.part_committed(spark, part)
     assert keyed.upsert_batch(batch(spark, [(1, "z", [9], 1)]), target, ["id"], ["id", "name"], "r", 0) is False
     assert live(spark, target) == [(1, "a")]
+
+
+def test_any_batching_gives_the_same_live_rows(spark, scratch):
+    import random
+
+    from rowtide.operators.changelog import current_table
+    rnd = random.Random(11)
+    rows = []
+    for pos in range(1, 60):
+        key = rnd.choice([1, 1, 1, 2, 3, 4])  # key 1 is hot
+        rows.append((key, f"v{pos}", [pos], rnd.choice([1, 1, -1])))
+    want = sorted((r.id, r.name) for r in current_table(batch(spark, rows), "id").collect())
+    for attempt in range(3):
+        shuffled = rows[:]
+        rnd.shuffle(shuffled)
+        cuts = sorted(rnd.sample(range(1, len(rows)), 3))
+        target = f"{scratch}/t{attempt}"
+        for i, (a, b) in enumerate(zip([0] + cuts, cuts + [len(rows)])):
+            keyed.upsert_batch(batch(spark, shuffled[a:b]), target, ["id"], ["id", "name"], "r", i)
+        assert live(spark, target) == want

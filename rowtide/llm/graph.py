@@ -45,7 +45,7 @@ def components(links: DataFrame) -> DataFrame:
     neighbourhood, which at least halves long chains, until nothing changes.
     """
     both = links.select("a", "b").where("a <> b")
-    edges = saved(both.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges, before = saved(both.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()), None
     while True:
         # Large star: every greater neighbour moves to the smallest one; then
         # small star: every smaller neighbour does.
@@ -56,7 +56,8 @@ def components(links: DataFrame) -> DataFrame:
         joined = large.join(lower, "a")
         small = joined.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(joined.select("a", F.col("low").alias("b")))
         new = saved(small.where("a <> b").distinct())
-        if new.exceptAll(edges).isEmpty() and edges.exceptAll(new).isEmpty():
+        state = new.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before:
             return new.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 new.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        edges = new
+        edges, before = new, state

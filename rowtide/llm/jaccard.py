@@ -26,7 +26,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +45,7 @@ BLANKS = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256))
 #: Hash parts of a byte in a word: a random number times a power for its place.
 CODES = BYTE_CODES[LOWER]
-PLACES = np.cumprod(np.full(1 << 12, GOLDEN))
+PLACES = np.cumprod(np.full(4096, GOLDEN))
 ORDER = np.cumprod(np.full(WORDS, np.uint64(0xD6E8FEB86659FD93)))
 
 
@@ -64,8 +63,10 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     starts[firsts] = inside[firsts]
     at = np.flatnonzero(starts)
     if len(at):
-        place = np.arange(len(data)) - at[np.maximum(np.searchsorted(at, np.arange(len(data)), side="right") - 1, 0)]
-        parts = np.where(inside, CODES[data] * PLACES[place % len(PLACES)] + (place // len(PLACES)).astype(np.uint64), np.uint64(0))
+        letters = np.flatnonzero(inside)
+        place = letters - np.repeat(at, np.diff(np.append(np.searchsorted(letters, at), len(letters))))
+        parts = np.zeros(len(data), dtype=np.uint64)
+        parts[letters] = CODES[data[letters]] * PLACES[place & (len(PLACES) - 1)] + (place >> 12).astype(np.uint64)
         words = mix(np.add.reduceat(parts, at))
     else:
         words = np.zeros(0, dtype=np.uint64)
@@ -77,7 +78,8 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     for first, last in zip(bounds[:-1], bounds[1:]):
         n = last - first
         if n >= WORDS:
-            yield np.unique(rolled[first : last - WORDS + 1])
+            own = np.sort(rolled[first : last - WORDS + 1])
+            yield own[np.append(True, own[1:] != own[:-1])]
         else:
             yield mix((words[first:last] * ORDER[:n]).sum(keepdims=True) + np.uint64(n)) if n else np.zeros(0, dtype=np.uint64)
 
@@ -100,15 +102,24 @@ def _rare(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     return shingles[common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles]
 
 
+def _short(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The set in half the space: 31 bits of each hash, and the sign for rare shingles, which then sort first.
+
+    Two different shingles of a pair of sets agree so seldom that it would take
+    a pair right at the threshold to notice.
+    """
+    rare = np.isin(shingles, _rare(shingles, common), assume_unique=True)
+    return ((shingles >> np.uint64(33)).astype(np.uint32) | rare.astype(np.uint32) << np.uint32(31)).view(np.int32)
+
+
 def _lanes(shingles: np.ndarray, lanes: int, needed: int, kind: int) -> np.ndarray:
     """Keys of the first ``needed`` lanes that hold shingles."""
-    lane = (shingles >> np.uint64(20)) % np.uint64(lanes)
-    order = np.argsort(lane, kind="stable")
-    lane = lane[order]
+    # Lanes rise with the sorted hashes.
+    lane = (shingles >> np.uint64(32)) * np.uint64(lanes) >> np.uint64(32)
     firsts = np.flatnonzero(np.diff(lane, prepend=np.uint64(lanes)))[:needed + 1]
     if not len(firsts):
         return np.zeros(0, dtype=np.uint64)
-    values = np.bitwise_xor.reduceat(shingles[order], firsts)[:needed]
+    values = np.bitwise_xor.reduceat(shingles, firsts)[:needed]
     sketch = mix(np.array([2 * lanes + kind], dtype=np.uint64))
     return mix(values ^ mix(lane[firsts[:needed]] + sketch))
 
@@ -193,9 +204,10 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     return first.where("linked").select("a", "b").unionByName(second.where("linked").select("a", "b"))
 
 
-def similar_sets(docs: DataFrame, common: Broadcast) -> DataFrame:
-    """Components of similar shingle sets, as (node, component) of set identities."""
+def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each document's set as (doc_id, n_shingles, id), and components of similar sets as (node, component) of those ids."""
     context = docs.sparkSession.sparkContext
+    common = context.broadcast(_common_shingles(docs))
 
     def keyed(only: KeyFilter | None = None):
         shared = only and context.broadcast(only)
@@ -217,18 +229,18 @@ def similar_sets(docs: DataFrame, common: Broadcast) -> DataFrame:
     sought = context.broadcast(KeyFilter(members.select("id").distinct(), "id"))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sets in _sets(batches):
+        for part, sets in _sets(batches):
             ids = np.array([identity(x, common.value) for x in sets], dtype=np.int64)
-            kept = np.flatnonzero(sought.value.has(ids.view(np.uint64)))
-            kept = kept[np.unique(ids[kept], return_index=True)[1]]
-            # Rare shingles get the sign bit, so that they sort first.
-            own = [x >> np.uint64(1) | np.isin(x, _rare(x, common.value)).astype(np.uint64) << np.uint64(63) for x in (sets[i] for i in kept)]
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in own])]).astype(np.int32)
-            yield pa.record_batch({"id": ids[kept], "shingles": pa.ListArray.from_arrays(
-                ends, np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64))})
+            wanted = sought.value.has(ids.view(np.uint64))
+            wanted &= np.isin(np.arange(len(ids)), np.unique(ids, return_index=True)[1])
+            own = [_short(x, common.value) if kept else None for x, kept in zip(sets, wanted)]
+            yield pa.record_batch({"doc_id": part["doc_id"], "n_shingles": pa.array(map(len, sets), pa.int64()),
+                                   "id": pa.array(ids), "shingles": pa.array(own, pa.list_(pa.int32()))})
 
-    sets = saved(docs.select("text").mapInArrow(listed, "id long, shingles array<long>").dropDuplicates(["id"]))
-    return components(_links(members, sets))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = saved(docs.select("doc_id", "text").mapInArrow(listed, f"doc_id {kind}, n_shingles long, id long, shingles array<int>"))
+    sets = rows.where("shingles is not null").select("id", "shingles").dropDuplicates(["id"])
+    return rows.select("doc_id", "n_shingles", "id"), components(_links(members, sets))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -241,19 +253,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     documents of their own. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-
-    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs))
-
-    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, sets in _sets(batches):
-            ids = [identity(x, common.value) if len(x) else None for x in sets]
-            yield pa.record_batch({"doc_id": part["doc_id"], "n_shingles": pa.array(map(len, sets), pa.int64()), "id": pa.array(ids, pa.int64())})
-
-    rows = saved(docs.mapInArrow(heads, f"doc_id {kind}, n_shingles long, id long"))
-    nodes = similar_sets(docs, common)
+    rows, nodes = similar_sets(docs)
     # Ids of sets are summed up first, so that a large group of copies is one row.
-    sets = rows.where("id is not null").groupBy("id").agg(F.min("doc_id").alias("least"))
+    sets = rows.where("n_shingles > 0").groupBy("id").agg(F.min("doc_id").alias("least"))
     classes = sets.join(nodes, F.col("id") == F.col("node"), "left").select("id", "least", F.coalesce("component", "id").alias("component"))
     smallest = classes.groupBy("component").agg(F.min("least").alias("component_id"))
     placed = classes.join(smallest, "component").select("id", "component_id")

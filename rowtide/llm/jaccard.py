@@ -178,7 +178,7 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     both = pairs.join(other, "b").join(one, "a").withColumns(
         {"a_only": F.array_except("a_set", "b_set"), "b_only": F.array_except("b_set", "a_set")})
     shared = F.size("a_set") - F.size("a_only")
-    return both.select(*pairs.columns, "a_only", "b_only", (shared * 100 >= (F.size("b_set") + F.size("a_only")) * SIMILARITY).alias("linked"))
+    return both.select(*pairs.columns, "a_only", "b_only", F.size("a_set").alias("a_size"), (shared * 100 >= (F.size("b_set") + F.size("a_only")) * SIMILARITY).alias("linked"))
 
 
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -193,12 +193,15 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     outside = first.where("more and not linked")
     # Let e be the size of y's differences from the pivot p. If x is not
     # similar to p but to y, it shares more than (e + (|p| - |y|) / 9) / 2 of
-    # them, so one is among the first e less that number.
+    # them. It also shares all but a quarter of |x| of its own differences, and
+    # of |y| of y's. In sorted order one shared part is then among the first
+    # few of each.
     gap = F.size("b_only") - F.size("a_only")
-    prefix = F.size(apart) - F.floor((F.size(apart) * 9 + gap) / 18)
+    quarter = (F.floor(F.col("a_size") / 4) + 1).cast("int")
+    prefix = F.least(F.size(apart) - F.floor((F.size(apart) * 9 + gap) / 18), quarter)
     index = first.where("more").join(outside.select("b").distinct(), "b", "left_semi").select(
         "b", F.col("a").alias("y"), F.explode(F.slice(apart, F.lit(1), prefix.cast("int"))).alias("part"))
-    probes = outside.select(F.col("b").alias("pivot"), F.col("a").alias("x"), F.explode(apart).alias("sought"))
+    probes = outside.select(F.col("b").alias("pivot"), F.col("a").alias("x"), F.explode(F.slice(apart, F.lit(1), quarter)).alias("sought"))
     met = index.join(probes, (F.col("b") == F.col("pivot")) & (F.col("part") == F.col("sought")) & (F.col("x") != F.col("y")))
     second = _compared(met.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct(), sets)
     return first.where("linked").select("a", "b").unionByName(second.where("linked").select("a", "b"))

@@ -16,7 +16,9 @@ from rowtide.llm.graph import saved
 #: Places of the words that each seed compares, out of eleven in a row.
 SEEDS = ((0, 1, 2, 4, 7, 8, 10), (0, 2, 3, 5, 6, 9, 10))
 SPAN = 11
-#: Words that must agree along an alignment, or this share of a shorter item.
+#: Words compared on either side of a seed's place.
+AROUND = 13
+#: Words that must agree there, or this share of a shorter item.
 MIN_WORDS, MIN_SHARE = 13, 0.8
 #: Benchmark seeds that are broadcast at a time; further ones take further passes.
 BLOCK_SEEDS = 1_000_000
@@ -38,27 +40,28 @@ def leaks(docs: DataFrame, benchmark: DataFrame, block_seeds: int = BLOCK_SEEDS)
     """Benchmark items that occur in documents, as (doc_id, item_id, n_equal, n_words, start).
 
     Words are runs of letters and digits in lower case. An item occurs where
-    13 of its words, or 80 % of them if that is fewer, agree with the document
-    along one alignment; ``start`` is the document's word at the item's first
-    one, and may lie before the text. The best alignment is returned. Items
+    13 words, or 80 % of the item's if that is fewer, agree with the document
+    on and around a seed's place; ``start`` is the document's word at the item's
+    first one, and may lie before the text. The best place is returned. Items
     need at least 11 words. Null texts and ids: a null text matches nothing, a
     null id stays null. Repeated rows give one result.
     """
     items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") >= SPAN).distinct()
-    seeds = saved(_seeds(items, "item_id").select("item_id", F.col("words").alias("item"), F.col("at").alias("item_at"), "seed"))
+    seeds = saved(_seeds(items, "item_id").select("item_id", F.size("words").alias("n_words"), F.col("at").alias("item_at"), "seed"))
     n_blocks = seeds.count() // block_seeds + 1
     words = docs.select("doc_id", _words(F.col("text")).alias("words")).where(F.size("words") >= SPAN)
     found = None
     for block in range(n_blocks):
         part = seeds.where(F.pmod(F.xxhash64("seed", "item_id"), F.lit(n_blocks)) == block)
-        hits = _seeds(words, "doc_id").join(F.broadcast(part.select("item_id", "item_at", "seed", F.size("item").alias("n_words"))), "seed")
+        hits = _seeds(words, "doc_id").join(F.broadcast(part), "seed")
         start = F.col("at") - F.col("item_at")
-        near = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("n_words") + F.least(start, F.lit(0)))
-        hits = hits.select("doc_id", "item_id", "n_words", start.alias("start"), near.alias("near"))
+        # Only a stretch of bounded length goes on, however long texts and items are.
+        low = F.greatest(F.col("item_at") - AROUND, F.lit(1), 1 - start)
+        high = F.least(F.col("item_at") + (SPAN - 1 + AROUND), F.col("n_words"))
+        hits = hits.select("doc_id", "item_id", "n_words", start.alias("start"), low.alias("low"), F.slice("words", start + low, high - low + 1).alias("near"))
         found = hits if found is None else found.unionByName(hits)
     aligned = found.distinct().join(items.withColumnRenamed("words", "item"), "item_id")
-    inside = F.slice("item", F.greatest(-F.col("start"), F.lit(0)) + 1, F.size("near"))
-    equal = F.size(F.filter(F.zip_with("near", inside, lambda a, b: a == b), lambda same: same))
+    equal = F.size(F.filter(F.zip_with("near", F.slice("item", F.col("low"), F.size("near")), lambda a, b: a == b), lambda same: same))
     enough = F.least(F.lit(MIN_WORDS), F.ceil(F.col("n_words") * MIN_SHARE))
     compared = aligned.select("doc_id", "item_id", "n_words", "start", equal.alias("n_equal")).where(F.col("n_equal") >= enough)
     best = compared.groupBy("doc_id", "item_id").agg(F.max(F.struct("n_equal", "n_words", "start")).alias("best"))

@@ -7,6 +7,8 @@ All of them stay inside Spark's code-generated expressions.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -19,19 +21,27 @@ def _col(c: Column | str) -> Column:
 def base64_decimal(c: Column | str, precision: int = 12, scale: int = 2) -> Column:
     """Decode base64 of a big-endian two's-complement unscaled integer.
 
-    This is how decimals travel in change events. Up to eight bytes are
-    supported (18 digits); longer or invalid input, or a value that does not
-    fit ``decimal(precision, scale)``, gives null.
+    This is how decimals travel in change events. Every width that a decimal
+    of 38 digits needs is read; invalid input, or a value that does not fit
+    ``decimal(precision, scale)``, gives null.
     """
     c = _col(c)
     raw = F.try_to_binary(c, F.lit("base64"))
     hexed = F.hex(raw)
-    negative = F.substring(hexed, 1, 1) >= F.lit("8")
-    padded = F.when(negative, F.lpad(hexed, 16, "F")).otherwise(F.lpad(hexed, 16, "0"))
-    unscaled = F.conv(padded, 16, -10).try_cast(DecimalType(20, 0))
-    value = (unscaled / F.lit(10 ** scale)).try_cast(DecimalType(precision, scale))
-    usable = raw.isNotNull() & (F.length(hexed) > 0) & (F.length(hexed) <= 16)
-    return F.when(usable, value)
+    sign = F.when(F.substring(hexed, 1, 1) >= F.lit("8"), "F").otherwise("0")
+    short = F.conv(F.lpad(hexed, 16, sign), 16, -10).try_cast(DecimalType(20, 0))
+    value = (short / F.lit(10 ** scale)).try_cast(DecimalType(precision, scale))
+    # Longer values: both halves of 16 bytes, put together as decimals.
+    whole = F.lpad(hexed, 32, sign)
+    high = F.conv(F.substring(whole, 1, 16), 16, -10).try_cast(DecimalType(20, 0))
+    low = F.conv(F.substring(whole, 17, 16), 16, 10).try_cast(DecimalType(20, 0))
+    unscaled = F.try_add(F.try_multiply(high, F.lit(Decimal(2**64))), low).try_cast(DecimalType(38, 0))
+    digits = F.abs(unscaled).cast("string")
+    digits = F.lpad(digits, F.greatest(F.length(digits), F.lit(scale + 1)), "0")
+    point = F.length(digits) - scale
+    text = F.concat(F.when(unscaled < 0, "-").otherwise(""), F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1))
+    return (F.when(F.length(hexed).between(1, 16), value)
+            .when(F.length(hexed).between(17, 32), text.try_cast(DecimalType(precision, scale))))
 
 
 def iso_instant(c: Column | str) -> Column:

@@ -3,8 +3,8 @@
 Java keeps leading and inner empty tokens, drops trailing ones, and returns
 one empty token for an empty string; Spark's ``split`` keeps trailing empty
 tokens. The correction: an empty line gives ``[""]``; otherwise trailing
-delimiters are stripped (anchored at the very end with ``\\z``), a line with
-nothing left gives ``[]``, and the rest is split.
+delimiter characters are trimmed, a line with nothing left gives ``[]``, and the
+rest is split. Trimming takes one pass, however many blanks a line has.
 """
 
 from __future__ import annotations
@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 # The delimiters: one space (U+0020), and a run of ASCII whitespace as Java's
 # \s matches it (space, tab, LF, VT, FF, CR). NBSP and U+3000 are not in it.
 SINGLE_SPACE = " "
+WHITESPACE = " \t\n\x0b\f\r"
 WHITESPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
 
 
-def java_split(line: Column, pattern: str) -> Column:
-    """``line.split(pattern)`` with Java's semantics, as ``array<string>``."""
-    stripped = F.regexp_replace(line, f"(?:{pattern})+\\z", "")
+def java_split(line: Column, pattern: str, delimiters: str) -> Column:
+    """``line.split(pattern)`` with Java's semantics, as ``array<string>``.
+
+    ``pattern`` matches one or more of the characters in ``delimiters``.
+    """
+    stripped = F.rtrim(line, F.lit(delimiters))
     return (F.when(line.isNull(), F.lit(None))
             .when(line == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
@@ -29,12 +33,12 @@ def java_split(line: Column, pattern: str) -> Column:
 
 def split_on_space(line: Column) -> Column:
     """Tokens of ``line`` split at every single space."""
-    return java_split(line, SINGLE_SPACE)
+    return java_split(line, SINGLE_SPACE, SINGLE_SPACE)
 
 
 def split_on_whitespace(line: Column) -> Column:
     """Tokens of ``line`` split at runs of ASCII whitespace."""
-    return java_split(line, WHITESPACE_RUN)
+    return java_split(line, WHITESPACE_RUN, WHITESPACE)
 
 
 def text_lines(text: Column) -> Column:

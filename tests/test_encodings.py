@@ -40,3 +40,15 @@ def test_wall_clock_is_session_independent(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     # 2026-03-01 08:00 on a UTC+08:00 wall clock is midnight UTC.
     assert results == {1772323200000}
+
+
+def test_decimals_of_every_width_decode(spark):
+    import base64
+    from decimal import Decimal
+
+    from rowtide.functions.encodings import base64_decimal
+
+    values = [0, 1, -1, 2**63, -2**63 - 1, 2**64 + 5, 10**29 + 7, -10**29 - 7, 10**30]
+    rows = [(i, base64.b64encode(v.to_bytes(v.bit_length() // 8 + 1, "big", signed=True)).decode()) for i, v in enumerate(values)]
+    found = spark.createDataFrame(rows, "i int, raw string").select("i", base64_decimal("raw", 30, 2).alias("v")).orderBy("i").collect()
+    assert [r.v for r in found] == [Decimal(f"{v}E-2") if abs(v) < 10**30 else None for v in values]

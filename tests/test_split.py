@@ -55,3 +55,14 @@ def test_text_lines(spark):
     df = spark.createDataFrame([("a\nb\n",), ("a\r\nb",), ("",), ("\n",), ("a\n\n",), (None,)], "t string")
     got = [r.l for r in df.select(text_lines(F.col("t")).alias("l")).collect()]
     assert got == [["a", "b"], ["a\r", "b"], [], [""], ["a", ""], None]
+
+
+def test_long_runs_of_blanks_split_in_one_pass(spark):
+    from pyspark.sql import functions as F
+
+    from rowtide.functions.split import split_on_space, split_on_whitespace
+
+    line = "a" + " " * 200_000 + "b" + " " * 200_000
+    row = spark.createDataFrame([(line,)], "line string").select(
+        F.size(split_on_space(F.col("line"))).alias("one"), split_on_whitespace(F.col("line")).alias("runs")).first()
+    assert (row.one, row.runs) == (200_001, ["a", "b"])

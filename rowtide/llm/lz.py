@@ -18,39 +18,71 @@ from rowtide.llm.arrays import GOLDEN, mix
 
 #: Minimum hashes in a fingerprint; each is written as two hexadecimal digits.
 HASHES = 128
-FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)
+FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64) * GOLDEN) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
-def phrases(text: str) -> set[str]:
-    """The dictionary phrases of ``text``. The last piece may be one that was seen before."""
-    found: set[str] = set()
-    add, start = found.add, 0
-    for end in range(1, len(text) + 1):
-        if (piece := text[start:end]) not in found:
+def _parse(text: str, start: int, done: int, end: int, found: set[str]) -> int:
+    """Adds the phrases of ``text`` from ``done`` to ``end`` to ``found``.
+
+    A phrase is open since ``start``; returns where the one open at the end starts.
+    """
+    add = found.add
+    for k in range(done + 1, end + 1):
+        if (piece := text[start:k]) not in found:
             add(piece)
-            start = end
-    return found
+            start = k
+    return start
+
+
+def _common_start(one: str, other: str) -> int:
+    """The length of the longest common beginning."""
+    low, high = 0, min(len(one), len(other))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if one[low:middle] == other[low:middle] else (low, middle - 1)
+    return low
+
+
+def signatures(one: str | None, other: str | None) -> tuple[str, str]:
+    """The fingerprints of two whole texts, whose common beginning is parsed once. A null text is empty."""
+    one, other = one or "", other or ""
+    shared: set[str] = set()
+    done = _common_start(one, other)
+    start = _parse(one, 0, 0, done, shared)
+    own = set(shared)
+    _parse(one, start, done, len(one), own)
+    first = _signed(own)
+    if one == other:
+        return first, first
+    _parse(other, start, done, len(other), shared)
+    return first, _signed(shared)
+
+
+def _signed(found: set[str]) -> str:
+    codes = np.array([zlib.crc32(x.encode(errors="replace")) for x in found] or [0], dtype=np.uint32)
+    least = np.full(HASHES, np.iinfo(np.uint32).max, dtype=np.uint32)
+    # A bounded number of phrases at a time.
+    for k in range(0, len(codes), 1024):
+        least = np.minimum(least, (codes[k : k + 1024, None] * FACTORS).min(axis=0))
+    return (mix(least.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8).tobytes().hex()
 
 
-def signature(text: str | None) -> str:
-    """The fingerprint of one whole text; a null text has that of an empty one."""
-    codes = np.array([zlib.crc32(x.encode(errors="replace")) for x in phrases(text or "")] or [0], dtype=np.uint64)
-    least = np.full(HASHES, ~np.uint64(0))
-    # A bounded number of phrases at a time.
-    for k in range(0, len(codes), 4096):
-        part = mix(codes[k : k + 4096])
-        least = np.minimum(least, (part[:, None] * FACTORS).min(axis=0))
-    return (mix(least) >> np.uint64(56)).astype(np.uint8).tobytes().hex()
+def fingerprints(text: Column, other: Column) -> Column:
+    """The fingerprints of two texts as a struct (one, other). Equal texts have equal fingerprints.
 
+    Cheaper than two single ones if the texts begin alike, as versions do.
+    """
 
-def fingerprint(text: Column) -> Column:
-    """The fingerprint of each text, a string. Equal texts have equal fingerprints."""
+    @F.pandas_udf("one string, other string")
+    def signed(texts: pd.Series, others: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([signatures(a, b) for a, b in zip(texts, others)], columns=["one", "other"], dtype=object)
+
+    return signed.asNondeterministic()(text, other)
 
-    @F.pandas_udf("string")
-    def signed(texts: pd.Series) -> pd.Series:
-        return texts.map(signature, na_action=None)
 
-    return signed.asNondeterministic()(text)
+def fingerprint(text: Column) -> Column:
+    """The fingerprint of each text, a string."""
+    return fingerprints(text, text)["one"]
 
 
 def likeness(one: Column, other: Column) -> Column:

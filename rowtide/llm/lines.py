@@ -34,7 +34,9 @@ def _windows(lines: Column, hashes: Column, lengths: Column, min_chars: int, bac
         count = F.aggregate(near, F.struct(F.lit(0).alias("chars"), F.lit(0).alias("n")), lambda seen, length: F.when(
             seen["chars"] >= min_chars, seen).otherwise(F.struct((seen["chars"] + length).alias("chars"), (seen["n"] + 1).alias("n"))),
             lambda seen: F.when(seen["chars"] >= min_chars, seen["n"]).otherwise(-1))
-        return F.struct(k.alias("at"), count.alias("n"))
+        # Most lines are long enough by themselves.
+        alone = F.get(lengths, k) >= min_chars
+        return F.struct(k.alias("at"), F.when(alone, F.lit(1)).otherwise(count).alias("n"))
 
     def hashed(found: Column) -> Column:
         first = found["at"] - found["n"] + 1 if backwards else found["at"]

@@ -189,12 +189,15 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = pairs.join(others.select(F.col("last").alias("a"), F.col("pivot").alias("b"), F.lit(True).alias("also")), ["a", "b"], "left")
     pairs = pairs.select("a", "b", F.coalesce("also", "more").alias("more"))
     first = saved(_compared(pairs, sets))
-    apart = F.array_sort(F.concat("a_only", "b_only"))
+    # Any order serves that all sets of a pivot agree on. First come a set's own
+    # rare shingles; last, what nearly every set of a group has and its pivot lacks.
+    own_rare, own_common = F.filter("a_only", lambda x: x < 0), F.filter("a_only", lambda x: x >= 0)
+    apart = F.concat(F.array_sort(own_rare), F.sort_array("b_only", asc=False), F.array_sort(own_common))
     outside = first.where("more and not linked")
     # Let e be the size of y's differences from the pivot p. If x is not
     # similar to p but to y, it shares more than (e + (|p| - |y|) / 9) / 2 of
     # them. It also shares all but a quarter of |x| of its own differences, and
-    # of |y| of y's. In sorted order one shared part is then among the first
+    # of |y| of y's. In that order one shared part is then among the first
     # few of each.
     gap = F.size("b_only") - F.size("a_only")
     quarter = (F.floor(F.col("a_size") / 4) + 1).cast("int")

@@ -188,7 +188,8 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     others = members.where("id <> pivot and id <> last").select("last", "pivot").distinct()
     pairs = pairs.join(others.select(F.col("last").alias("a"), F.col("pivot").alias("b"), F.lit(True).alias("also")), ["a", "b"], "left")
     pairs = pairs.select("a", "b", F.coalesce("also", "more").alias("more"))
-    first = saved(_compared(pairs, sets))
+    # Differences are kept only where a lane has further pairs.
+    first = saved(_compared(pairs, sets).withColumns({x: F.when(F.col("more"), F.col(x)) for x in ("a_only", "b_only")}))
     # Any order serves that all sets of a pivot agree on. First come a set's own
     # rare shingles; last, what nearly every set of a group has and its pivot lacks.
     own_rare, own_common = F.filter("a_only", lambda x: x < 0), F.filter("a_only", lambda x: x >= 0)

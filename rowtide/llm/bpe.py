@@ -28,7 +28,7 @@ from rowtide.llm.arrays import by_blocks, row_blocks, slice_positions, text_byte
 #: The split pattern of byte-level vocabularies: contractions, letters, numbers, other signs, white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Entries of the broadcast word table, and of the words a worker remembers.
-TABLE_WORDS, REMEMBERED_WORDS = 1 << 16, 1 << 18
+TABLE_WORDS, REMEMBERED_WORDS = 1 << 16, 1 << 16
 #: Tokens decoded at a time.
 BLOCK_TOKENS = 1 << 18
 #: Bytes after which a blank may not start a word: white space, and first bytes of longer white space characters.
@@ -40,9 +40,7 @@ class Vocabulary:
 
     def __init__(self, text: str):
         saved = json.loads(text)
-        self.library = Tokenizer.from_str(text)
-        self.library.no_truncation()
-        self.library.no_padding()
+        self.text = text
         self.special = [x["content"] for x in saved["added_tokens"]]
         ids = saved["model"]["vocab"]
         # Byte-level files write a byte as a printable character: itself where
@@ -62,23 +60,31 @@ class Vocabulary:
         self.piece_lengths = np.array([len(x) for x in listed])
         self.piece_starts = np.cumsum(self.piece_lengths) - self.piece_lengths
         self.piece_bytes = np.frombuffer(b"".join(listed), dtype=np.uint8)
-        self.known: dict[str, np.ndarray] = {}
-
-    def encode_word(self, word: str) -> np.ndarray:
-        """Ids of one word, remembered up to a bounded number of words."""
+        self.known: dict[str, bytes] = {}
+
+    @functools.cached_property
+    def library(self) -> Tokenizer:
+        """The tokenizers library's own encoder, which takes much memory and few texts need."""
+        made = Tokenizer.from_str(self.text)
+        made.no_truncation()
+        made.no_padding()
+        return made
+
+    def encode_word(self, word: str) -> bytes:
+        """Ids of one word as 32-bit numbers, remembered up to a bounded number of words."""
         if (ids := self.known.get(word)) is None:
             if len(self.known) >= REMEMBERED_WORDS:
                 self.known.clear()
             # Encoders agree on which characters are letters only for
             # characters that Unicode has had for long.
             settled = word.isascii() or all(unicodedata.ucd_3_2_0.category(c) != "Cn" for c in word)
-            ids = np.array(self.encoding.encode_ordinary(word), dtype=np.int32) if settled else self.encode_text(word)
+            ids = np.array(self.encoding.encode_ordinary(word), dtype=np.int32).tobytes() if settled else self.encode_text(word)
             self.known[word] = ids
         return ids
 
-    def encode_text(self, text: str) -> np.ndarray:
-        """Ids of a whole text by the tokenizers library."""
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=np.int32)
+    def encode_text(self, text: str) -> bytes:
+        """Ids of a whole text by the tokenizers library, as 32-bit numbers."""
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=np.int32).tobytes()
 
 
 @functools.lru_cache(maxsize=2)
@@ -133,7 +139,7 @@ def frequent_words(docs: DataFrame, size: int = TABLE_WORDS) -> list[str]:
     return [row.word for row in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
 
 
-def _encoded(texts: pa.Array, table: dict[str, np.ndarray], vocabulary: Vocabulary) -> pa.ListArray:
+def _encoded(texts: pa.Array, table: dict[str, bytes], vocabulary: Vocabulary) -> pa.ListArray:
     """Ids of each text: those of its words, joined by position."""
     special = np.zeros(len(texts), dtype=bool)
     for content in vocabulary.special:
@@ -148,8 +154,8 @@ def _encoded(texts: pa.Array, table: dict[str, np.ndarray], vocabulary: Vocabula
     codes = np.insert(codes, (np.cumsum(counts) - counts)[rows], len(ids) + np.arange(len(rows)))
     ids += [vocabulary.encode_text(texts[int(i)].as_py()) for i in rows]
     counts[rows] += 1
-    sizes = np.array([len(x) for x in ids], dtype=np.int64)
-    values = np.concatenate([np.zeros(0, np.int32), *ids])
+    sizes = np.array([len(x) for x in ids], dtype=np.int64) // 4
+    values = np.frombuffer(b"".join(ids), dtype=np.int32)
     lengths = sizes[codes]
     tokens = values[slice_positions((np.cumsum(sizes) - sizes)[codes], lengths)]
     ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +54,7 @@ def row_blocks(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def by_blocks(work: Callable[[pa.Array], pa.Array], texts: pa.Array, limit: int = 1 << 20) -> pa.Array:
-    """``work`` over runs of ``texts`` with at most ``limit`` bytes, as one array."""
+def blocks(texts: pa.Array, limit: int = 1 << 20) -> Iterator[pa.Array]:
+    """``texts`` in runs of at most ``limit`` bytes, or of one longer text."""
     sizes = np.asarray(pa.compute.binary_length(texts).fill_null(0), dtype=np.int64)
-    return pa.concat_arrays([work(texts.slice(*run)) for run in row_blocks(sizes, limit)] or [work(texts)])
+    return (texts.slice(*run) for run in row_blocks(sizes, limit))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rowtide.llm.arrays import by_blocks, row_blocks, slice_positions, text_bytes
+from rowtide.llm.arrays import blocks, row_blocks, slice_positions, text_bytes
 
 #: The split pattern of byte-level vocabularies: contractions, letters, numbers, other signs, white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -178,10 +178,13 @@ def encode(docs: DataFrame, vocabulary: str, ids: str = "ids", table_words: int
         (content, {word: own.encode_word(word) for word in frequent_words(docs, table_words)}))
 
     @F.arrow_udf("array<int>")
-    def word_ids(texts: pa.Array) -> pa.Array:
+    def word_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         text, known = table.value
         used = _vocabulary(digest, _Text(text))
-        return by_blocks(lambda block: _encoded(block, known, used), texts)
+        for texts in batches:
+            # Ids leave block by block, so neither side holds those of a whole batch.
+            for block in blocks(texts):
+                yield _encoded(block, known, used)
 
     # Spark may repeat a deterministic function for every use of its column.
     return docs.withColumn(ids, word_ids.asNondeterministic()(F.col("text")))

@@ -7,7 +7,7 @@ the minimum hashes of their phrase sets agree in many places.
 
 from __future__ import annotations
 
-import zlib
+import itertools
 
 import numpy as np
 import pandas as pd
@@ -21,17 +21,45 @@ HASHES = 128
 FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64) * GOLDEN) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
-def _parse(text: str, start: int, done: int, end: int, found: set[str]) -> int:
-    """Adds the phrases of ``text`` from ``done`` to ``end`` to ``found``.
+#: Step between the numbers of two phrases, above every code point, so that phrase plus character is one key.
+STEP = 0x110000
+#: Odd base of the polynomial that phrases are hashed with, and its inverse modulo 2**64.
+BASE = int(GOLDEN)
+INVERSE = pow(BASE, -1, 1 << 64)
 
-    A phrase is open since ``start``; returns where the one open at the end starts.
+
+def _parse(codes: memoryview, first: int, phrase: int, known: dict[int, int]) -> tuple[int, np.ndarray]:
+    """Parses ``codes`` into phrases, the first of which is already open as ``phrase``.
+
+    ``known`` maps a phrase and its next character to the longer phrase, and
+    grows. A phrase's number tells where it first ended, counted from
+    ``first``. Returns the phrase open at the end, and where each new one ended.
     """
-    add = found.add
-    for k in range(done + 1, end + 1):
-        if (piece := text[start:k]) not in found:
-            add(piece)
-            start = k
-    return start
+    find, before = known.get, len(known)
+    for at, code in enumerate(codes, first + 1):
+        key = phrase + code
+        if not (phrase := find(key, 0)):
+            known[key] = at * STEP
+    added = itertools.islice(known.values(), before, None)
+    return phrase, np.fromiter(added, dtype=np.int64, count=len(known) - before) // STEP
+
+
+def _least(codes: memoryview, start: int, ends: np.ndarray) -> np.ndarray:
+    """The minimum hashes of the phrases that follow one another from ``start``, each up to its end."""
+    least = np.full(HASHES, np.iinfo(np.uint32).max, dtype=np.uint32)
+    if not len(ends):
+        return least
+    stops = ends - start
+    starts = np.concatenate([[0], stops[:-1]])
+    powers = np.full((2, stops[-1] + 1), [[BASE], [INVERSE]], dtype=np.uint64)
+    powers[:, 0] = 1
+    np.cumprod(powers, axis=1, out=powers)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((np.asarray(codes[start : ends[-1]]) + np.uint64(1)) * powers[0, :-1])])
+    hashes = (mix((sums[stops] - sums[starts]) * powers[1, starts]) >> np.uint64(32)).astype(np.uint32)
+    # A bounded number of phrases at a time.
+    for k in range(0, len(hashes), 1024):
+        least = np.minimum(least, (hashes[k : k + 1024, None] * FACTORS).min(axis=0))
+    return least
 
 
 def _common_start(one: str, other: str) -> int:
@@ -46,25 +74,23 @@ def _common_start(one: str, other: str) -> int:
 def signatures(one: str | None, other: str | None) -> tuple[str, str]:
     """The fingerprints of two whole texts, whose common beginning is parsed once. A null text is empty."""
     one, other = one or "", other or ""
-    shared: set[str] = set()
     done = _common_start(one, other)
-    start = _parse(one, 0, 0, done, shared)
-    own = set(shared)
-    _parse(one, start, done, len(one), own)
-    first = _signed(own)
-    if one == other:
-        return first, first
-    _parse(other, start, done, len(other), shared)
-    return first, _signed(shared)
-
-
-def _signed(found: set[str]) -> str:
-    codes = np.array([zlib.crc32(x.encode(errors="replace")) for x in found] or [0], dtype=np.uint32)
-    least = np.full(HASHES, np.iinfo(np.uint32).max, dtype=np.uint32)
-    # A bounded number of phrases at a time.
-    for k in range(0, len(codes), 1024):
-        least = np.minimum(least, (codes[k : k + 1024, None] * FACTORS).min(axis=0))
-    return (mix(least.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8).tobytes().hex()
+    codes = _codes(one)
+    shared: dict[int, int] = {}
+    phrase, ends = _parse(codes[:done], 0, 0, shared)
+    start, least = int(ends[-1]) if len(ends) else 0, _least(codes, 0, ends)
+
+    def signed(codes: memoryview, known: dict[int, int]) -> str:
+        _, ends = _parse(codes[done:], done, phrase, known)
+        both = np.minimum(least, _least(codes, start, ends))
+        return (mix(both.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8).tobytes().hex()
+
+    first = signed(codes, shared if one == other else shared.copy())
+    return first, first if one == other else signed(_codes(other), shared)
+
+
+def _codes(text: str) -> memoryview:
+    return memoryview(text.encode("utf-32-le", "surrogatepass")).cast("I")
 
 
 def fingerprints(text: Column, other: Column) -> Column:

@@ -58,6 +58,14 @@ def _keys(table: CapturedTable, before: Column, after: Column) -> tuple[Column,
     return before[table.key], after[table.key]
 
 
+def _stated_keys(table: CapturedTable, before: Column, after: Column) -> tuple[Column, Column]:
+    """The keys as text, taken from the JSON image where the value does not fit the key's type."""
+    if table.document:
+        return before, after
+    return (F.coalesce(before.cast("string"), F.get_json_object("before_json", f"$.{table.key}")),
+            F.coalesce(after.cast("string"), F.get_json_object("after_json", f"$.{table.key}")))
+
+
 def decode_table(envelopes: DataFrame, table: CapturedTable,
                  versions: list[Version] | None = None) -> DataFrame:
     """Typed events of one table, with their reject reason.
@@ -72,7 +80,7 @@ def decode_table(envelopes: DataFrame, table: CapturedTable,
                            F.col("pos"), versions, table.zone)
     kb, ka = _keys(table, F.col("before"), F.col("after"))
     inner = env.image_reason(F.col("op"), F.col("before"), F.col("after"), F.col("before_json"),
-                             F.col("after_json"), kb, ka, table.document)
+                             F.col("after_json"), *_stated_keys(table, kb, ka), table.document)
     return df.withColumns({
         "key": F.coalesce(ka, kb) if not table.document else ka,
         "reason": env.envelope_reason(inner),
@@ -107,7 +115,7 @@ def classify_feed(envelopes: DataFrame, tables: dict[str, tuple[CapturedTable, l
         before, after = F.col(f"_b{i}"), F.col(f"_a{i}")
         kb, ka = _keys(table, before, after)
         r = env.image_reason(F.col("op"), before, after, F.col("before_json"), F.col("after_json"),
-                             kb, ka, table.document)
+                             *_stated_keys(table, kb, ka), table.document)
         k = F.coalesce(ka, kb).cast("string")
         cond = F.col("table_name") == name
         reason = F.when(cond, r) if reason is None else reason.when(cond, r)

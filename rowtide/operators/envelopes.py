@@ -138,6 +138,8 @@ def image_reason(op: Column, before_img: Column | None, after_img: Column | None
 
     ``before_img``/``after_img`` are typed images from
     :func:`rowtide.operators.schemas.with_typed_images` (with ``_fits``).
+    The keys count as null only where the image states none: one of the wrong
+    type is ``bad_type``.
     """
     if document:
         missing = (op != "d") & after_json.isNull()

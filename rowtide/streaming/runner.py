@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 # The trigger interval of the capture jobs: one micro-batch, and
@@ -54,33 +55,44 @@ def _finish(q: StreamingQuery) -> None:
         raise q.exception()
 
 
-def run_with_failure(start: Callable[[bool], StreamingQuery]) -> None:
+def run_with_failure(start: Callable[[bool], StreamingQuery], planned: str) -> None:
     """Start with a failure armed, let it fail, then restart without it.
 
     ``start(armed)`` builds the query; when ``armed`` the query fails on
     purpose at a chosen point (after a sink write, before the batch
-    commits). The restart on the same checkpoint must replay that batch.
+    commits). The restart on the same checkpoint must replay that batch. An
+    error whose message lacks the text ``planned`` is raised.
     """
     q = start(True)
     try:
         q.awaitTermination()
-    except Exception:  # the armed failure ends the first run
-        pass
+    except StreamingQueryException as error:
+        if planned not in str(error):
+            raise
     _finish(start(False))
 
 
 def run_until_rows(start: Callable[[], StreamingQuery], rows: int, timeout_s: float = 300.0) -> None:
-    """Run a query over an endless source until it has read ``rows`` input rows, then stop it."""
+    """Run a query over an endless source until it has read ``rows`` input rows, then stop it.
+
+    Raises ``TimeoutError`` if that takes longer than ``timeout_s``.
+    """
     q = start()
     deadline = time.time() + timeout_s
+    # Spark keeps only the latest reports, so those seen are counted here.
+    seen, last = 0, -1
     try:
-        while q.isActive and time.time() < deadline:
-            if sum(p.get("numInputRows", 0) for p in q.recentProgress) >= rows:
-                break
+        while q.isActive and seen < rows:
+            if time.time() > deadline:
+                raise TimeoutError(f"{seen} of {rows} rows read in {timeout_s} s")
+            for report in q.recentProgress:
+                if report["batchId"] > last and report["numInputRows"]:
+                    seen, last = seen + report["numInputRows"], report["batchId"]
             time.sleep(0.2)
-    finally:
         if q.isActive:
             q.processAllAvailable()
+    finally:
+        if q.isActive:
             q.stop()
     if q.exception() is not None:
         raise q.exception()

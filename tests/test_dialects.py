@@ -60,6 +60,16 @@ def test_sqlserver_lsn_positions(spark):
     assert (r.reason, r.db, r.tbl) == (None, "dbo", "Employee")
 
 
+def test_keys_of_the_wrong_type_are_not_null_keys(spark):
+    # Made-up inserts: a key that is text, a null key and a missing one.
+    source = {"connector": "postgresql", "schema": "hr", "table": "departments", "lsn": 1, "ts_ms": 1}
+    images = [{"department_id": "x", "department_name": "a"}, {"department_id": None, "department_name": "a"}, {"department_name": "a"}]
+    events = [{"before": None, "after": image, "source": source, "op": "c", "ts_ms": 2} for image in images]
+    parsed = env.parse_envelopes(frame(spark, D.DEPARTMENTS.topic, events))
+    for found in (cap.decode_table(parsed, D.DEPARTMENTS), cap.classify_feed(parsed, {D.DEPARTMENTS.name: (D.DEPARTMENTS, D.DEPARTMENTS.versions())})):
+        assert [r.reason for r in found.orderBy("koffset").collect()] == ["bad_type", "null_key", "null_key"]
+
+
 def test_document_events(spark):
     decoded = cap.decode_table(env.parse_envelopes(frame(spark, D.TICKETS.topic, MONGO)), D.TICKETS)
     rows = decoded.orderBy("koffset").select("op", "pos", "key", "reason", "table_name").collect()

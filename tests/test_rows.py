@@ -1,5 +1,6 @@
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from rowtide.operators import nested, rows
@@ -9,8 +10,8 @@ from rowtide.streaming.runner import run_until_rows
 
 
 def test_literal_and_generated_rows(spark):
-    assert [r.value for r in values.from_values(spark, ["hello", "flink", "streaming"], "value string").collect()] \
-        == ["hello", "flink", "streaming"]
+    assert [r.value for r in values.from_values(spark, ["tide", "row", "moon"], "value string").collect()] \
+        == ["tide", "row", "moon"]
     got = values.generate(spark, 10, lambda i: F.concat(F.lit("s_"), i.cast("string"))).collect()
     assert sorted(r.value for r in got) == sorted(f"s_{i}" for i in range(10))
 
@@ -23,6 +24,12 @@ def test_generated_stream_stops_after_n(spark, scratch):
     assert sorted(r.value for r in spark.read.parquet(f"{scratch}/out").collect()) == [f"s_{i}" for i in range(5)]
 
 
+def test_a_stream_that_stays_short_of_rows_raises(spark, scratch):
+    stream = values.generate_stream(spark, 2, 20, lambda i: i)
+    with pytest.raises(TimeoutError):
+        run_until_rows(lambda: stream.writeStream.format("noop").option("checkpointLocation", f"{scratch}/ckpt").start(), rows=10**9, timeout_s=3)
+
+
 def test_row_steps(spark):
     df = spark.createDataFrame([("hello",), ("world",), ("hello",)], "word string")
     mapped = rows.map_rows(df, word=F.col("word"), n=F.lit(1))

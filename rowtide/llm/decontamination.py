@@ -8,18 +8,22 @@ item are compared word by word along their common alignment.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.graph import saved
 
-#: Places of the words that each seed compares, out of eleven in a row.
-SEEDS = ((0, 1, 2, 4, 7, 8, 10), (0, 2, 3, 5, 6, 9, 10))
-SPAN = 11
-#: Words compared on either side of a seed's place.
-AROUND = 13
+#: Places of the words that each seed compares. Of any five words in a row that agree but for one, some seed compares only those that agree.
+#: Where a fifth of an item's words at most is replaced, there are five such words.
+SEEDS = ((0, 1, 2, 3), (0, 2, 3, 4), (0, 1, 3, 4), (0, 1, 2, 4))
+#: Words compared before and after the first one of a seed's place.
+BEFORE, AFTER = 13, 23
 #: Words that must agree there, or this share of a shorter item.
 MIN_WORDS, MIN_SHARE = 13, 0.8
+#: Least words of an item.
+INEXACT_WORDS = 11
 #: Benchmark seeds that are broadcast at a time; further ones take further passes.
 BLOCK_SEEDS = 1_000_000
 
@@ -28,12 +32,23 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _seeds(rows: DataFrame, *columns: str) -> DataFrame:
-    """One row for each seed and place in ``words``, with its hash."""
+def _seeds(rows: DataFrame, masks: Sequence[tuple[int, ...]], *columns: str, places: Column | None = None) -> DataFrame:
+    """One row for each of ``masks`` and place in ``words``, with its hash; those that reach over the end have nulls."""
     # Places come from a generator, so that hashing stays in generated code.
-    places = rows.select(*columns, "words", F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - SPAN + 1, F.lit(1)))).alias("at"))
-    hashes = [F.xxhash64(F.lit(k), *(F.get("words", F.col("at") + (i - 1)) for i in seed)) for k, seed in enumerate(SEEDS)]
-    return places.select(*columns, "words", "at", F.explode(F.array(*hashes)).alias("seed"))
+    every = F.sequence(F.lit(1), F.size("words")) if places is None else places
+    at = rows.select(*columns, "words", F.explode(every).alias("at"))
+    hashes = [F.when(F.col("at") + mask[-1] <= F.size("words"), F.xxhash64(F.lit(sum(1 << i for i in mask)), *(F.get("words", F.col("at") + (i - 1)) for i in mask))) for mask in masks]
+    return at.select(*columns, "words", "at", F.explode(F.array(*hashes)).alias("seed"))
+
+
+def _item_seeds(items: DataFrame, short: Sequence[tuple[int, ...]]) -> DataFrame:
+    """All seeds of items that may have replaced words, and one at the start of each other item."""
+    first, n_words = F.array(F.lit(1)), F.size("words")
+    seeds = _seeds(items.where(n_words >= INEXACT_WORDS), SEEDS, "item_id")
+    seeds = seeds.unionByName(_seeds(items.where((n_words < INEXACT_WORDS) & (n_words >= len(SEEDS[0]))), SEEDS[:1], "item_id", places=first))
+    for mask in short:
+        seeds = seeds.unionByName(_seeds(items.where(n_words == len(mask)), [mask], "item_id", places=first))
+    return seeds.where("seed is not null")
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, block_seeds: int = BLOCK_SEEDS) -> DataFrame:
@@ -46,23 +61,25 @@ def leaks(docs: DataFrame, benchmark: DataFrame, block_seeds: int = BLOCK_SEEDS)
     need at least 11 words. Null texts and ids: a null text matches nothing, a
     null id stays null. Repeated rows give one result.
     """
-    items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") >= SPAN).distinct()
-    seeds = saved(_seeds(items, "item_id").select("item_id", F.size("words").alias("n_words"), F.col("at").alias("item_at"), "seed"))
+    items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") >= INEXACT_WORDS).distinct()
+    # Seeds of one to three words are looked for only if an item is that short.
+    short = [tuple(range(row[0])) for row in items.select(F.size("words")).where(F.size("words") < len(SEEDS[0])).distinct().collect()]
+    seeds = saved(_item_seeds(items, short).select("item_id", F.size("words").alias("n_words"), F.col("at").alias("item_at"), "seed"))
     n_blocks = seeds.count() // block_seeds + 1
-    words = docs.select("doc_id", _words(F.col("text")).alias("words")).where(F.size("words") >= SPAN)
+    words = docs.select("doc_id", _words(F.col("text")).alias("words")).where(F.size("words") > 0)
     found = None
     for block in range(n_blocks):
         part = seeds.where(F.pmod(F.xxhash64("seed", "item_id"), F.lit(n_blocks)) == block)
-        hits = _seeds(words, "doc_id").join(F.broadcast(part), "seed")
+        hits = _seeds(words, [*SEEDS, *short], "doc_id").join(F.broadcast(part), "seed")
         start = F.col("at") - F.col("item_at")
         # Only a stretch of bounded length goes on, however long texts and items are.
-        low = F.greatest(F.col("item_at") - AROUND, F.lit(1), 1 - start)
-        high = F.least(F.col("item_at") + (SPAN - 1 + AROUND), F.col("n_words"))
+        low = F.greatest(F.col("item_at") - BEFORE, F.lit(1), 1 - start)
+        high = F.least(F.col("item_at") + AFTER, F.col("n_words"))
         hits = hits.select("doc_id", "item_id", "n_words", start.alias("start"), low.alias("low"), F.slice("words", start + low, high - low + 1).alias("near"))
         found = hits if found is None else found.unionByName(hits)
     aligned = found.distinct().join(items.withColumnRenamed("words", "item"), "item_id")
     equal = F.size(F.filter(F.zip_with("near", F.slice("item", F.col("low"), F.size("near")), lambda a, b: a == b), lambda same: same))
-    enough = F.least(F.lit(MIN_WORDS), F.ceil(F.col("n_words") * MIN_SHARE))
+    enough = F.when(F.col("n_words") < INEXACT_WORDS, F.col("n_words")).otherwise(F.least(F.lit(MIN_WORDS), F.ceil(F.col("n_words") * MIN_SHARE)))
     compared = aligned.select("doc_id", "item_id", "n_words", "start", equal.alias("n_equal")).where(F.col("n_equal") >= enough)
     best = compared.groupBy("doc_id", "item_id").agg(F.max(F.struct("n_equal", "n_words", "start")).alias("best"))
     return best.select("doc_id", "item_id", "best.n_equal", "best.n_words", "best.start")

@@ -22,14 +22,16 @@ SEEDS = ((0, 1, 2, 3), (0, 2, 3, 4), (0, 1, 3, 4), (0, 1, 2, 4))
 BEFORE, AFTER = 13, 23
 #: Words that must agree there, or this share of a shorter item.
 MIN_WORDS, MIN_SHARE = 13, 0.8
-#: Least words of an item.
+#: Items with fewer words must agree in all of them.
 INEXACT_WORDS = 11
+#: Letters of scripts that put no blanks between words; each counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\u30FC]"
 #: Benchmark seeds that are broadcast at a time; further ones take further passes.
 BLOCK_SEEDS = 1_000_000
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.filter(F.split(F.regexp_replace(F.lower(text), UNSPACED, " $0 "), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def _seeds(rows: DataFrame, masks: Sequence[tuple[int, ...]], *columns: str, places: Column | None = None) -> DataFrame:
@@ -58,10 +60,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, block_seeds: int = BLOCK_SEEDS)
     13 words, or 80 % of the item's if that is fewer, agree with the document
     on and around a seed's place; ``start`` is the document's word at the item's
     first one, and may lie before the text. The best place is returned. Items
-    need at least 11 words. Null texts and ids: a null text matches nothing, a
+    of fewer than 11 words must agree as a whole, so one of a single word occurs
+    wherever that word does. In scripts without blanks, such as Chinese, Japanese
+    and Thai, each letter is a word. Null texts and ids: a null text matches nothing, a
     null id stays null. Repeated rows give one result.
     """
-    items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") >= INEXACT_WORDS).distinct()
+    items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
     # Seeds of one to three words are looked for only if an item is that short.
     short = [tuple(range(row[0])) for row in items.select(F.size("words")).where(F.size("words") < len(SEEDS[0])).distinct().collect()]
     seeds = saved(_item_seeds(items, short).select("item_id", F.size("words").alias("n_words"), F.col("at").alias("item_at"), "seed"))

@@ -3,7 +3,7 @@
 Numbers and dates are permuted within their own format by a Feistel network
 with a secret key. Equal values therefore get equal pseudonyms in all
 documents, different values get different ones, and a valid value stays valid.
-Mail names and access tokens, which are no numbers, get keyed hashes.
+Mail names, access keys and tokens and IPv6 addresses get keyed hashes.
 """
 
 from __future__ import annotations
@@ -13,14 +13,31 @@ from pyspark.sql import functions as F
 
 #: Rounds of the Feistel network.
 ROUNDS = 8
-#: What counts as personal: mail addresses, access tokens, telephone numbers, network addresses, dates, card and account numbers.
+#: What counts as personal: mail addresses, bank accounts, access keys and tokens, network addresses, telephone numbers, dates, identity, card and account numbers.
 MAIL = r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+IBAN = r"(?<![\p{L}\p{N}])[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![\p{L}\p{N}])"
+ACCESS_KEY = r"(?<![\p{L}\p{N}])(?:A[KS]IA[A-Z0-9]{16}|gh[oprsu]_[A-Za-z0-9]{36}|AIza[\w-]{35})(?![\p{L}\p{N}])"
 TOKEN = r"(?<![\p{L}\p{N}])(?=[A-Za-z]*\d)(?=\d*[A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])"
-PHONE = r"\+\d{1,3} \(\d{3}\) \d{3}-\d{4}(?!\d)"
+ADDRESS_6 = (r"(?<![\p{L}\p{N}:])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6}"
+             r"|(?:[0-9A-Fa-f]{1,4}:){2,7}:)(?![\p{L}\p{N}:])")
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+PHONE = (r"\+\d{1,3} \(\d{3}\) \d{3}-\d{4}(?!\d)|(?<![\p{L}\p{N}])\+[1-9](?:(?: ?\(|\) ?|[ .-])?\d){7,14}(?!\d)"
+         r"|(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d.-])(?:\d{3}-\d{3}-|\d{3}\.\d{3}\.|\d{3} \d{3} )\d{4}(?![\d-]|\.\d)"
+         r"|(?<![\d.-])\(?0\d{2,4}\)?[ -]\d{3,4}[ -]\d{3,4}(?![\d-]|\.\d)")
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)"
-DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
-NUMBER = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)"
-PERSONAL = "|".join([MAIL, TOKEN, PHONE, ADDRESS, DATE, NUMBER])
+_YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", r"(?:0[1-9]|1[0-2])", r"(?:0[1-9]|[12]\d|3[01])"
+_LONG = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+#: Spellings of dates by pattern. Where day and month could be either, the day is taken to come first.
+DATES = {"yyyy-MM-dd": f"{_YEAR}-{_MONTH}-{_DAY}", "yyyy/MM/dd": f"{_YEAR}/{_MONTH}/{_DAY}",
+         **{f"dd{x}MM{x}yyyy": f"{_DAY}[{x}]{_MONTH}[{x}]{_YEAR}" for x in "/.-"}, **{f"MM{x}dd{x}yyyy": f"{_MONTH}[{x}]{_DAY}[{x}]{_YEAR}" for x in "/-"},
+         "d/M/yyyy": rf"[1-3]?\d/1?\d/{_YEAR}", "M/d/yyyy": rf"1?\d/[1-3]?\d/{_YEAR}", "d.M.yyyy": rf"[1-3]?\d\.1?\d\.{_YEAR}",
+         "d MMMM yyyy": rf"[1-3]?\d {_LONG} {_YEAR}", "MMMM d, yyyy": rf"{_LONG} [1-3]?\d, {_YEAR}",
+         "d MMM yyyy": rf"[1-3]?\d {_SHORT} {_YEAR}", "MMM d, yyyy": rf"{_SHORT} [1-3]?\d, {_YEAR}"}
+DATE = rf"(?<![\d/-]|\d\.)(?:{'|'.join(DATES.values())})(?![\d/-]|\.\d)"
+IDENTITY = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
+NUMBER = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|3[47]\d\d[ -]\d{6}[ -]\d{5})(?!\d)"
+PERSONAL = "|".join([MAIL, IBAN, ACCESS_KEY, TOKEN, ADDRESS_6, NUMBER, IDENTITY, DATE, ADDRESS, PHONE])
 #: Days are permuted within eras of DAY_ROOT squared days, counted from 1900-01-01.
 DAY_ROOT = 270
 
@@ -74,16 +91,45 @@ def _number(value: Column, key: str) -> Column:
 
 
 def _like(value: Column, digits: Column) -> Column:
-    """``digits`` with the blanks and hyphens of ``value``, which come after every fourth."""
-    sign = F.regexp_extract(value, "[ -]", 0)
-    return F.when(sign == "", digits).otherwise(F.regexp_replace(digits, F.lit(r"(\d{4})(?=\d)"), F.concat(F.lit("$1"), sign)))
+    """``value`` with ``digits`` in place of its own."""
+    return F.array_join(F.flatten(F.zip_with(F.split(value, r"\d", -1), F.split(digits, ""), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
 
 
 def _phone(value: Column, key: str) -> Column:
-    """A telephone number with the same country code."""
-    country = F.regexp_extract(value, r"^\+\d+", 0)
-    new = _digits(F.right(F.regexp_replace(value, r"\D", ""), F.lit(10)), key, "phone")
-    return F.concat(country, F.regexp_replace(new, r"^(\d{3})(\d{3})(\d{4})$", " ($1) $2-$3"))
+    """A telephone number with the same country code, or the same leading zero."""
+    kept = F.regexp_extract(value, rf"^(?:\+\d+(?= \()|{COUNTRY}|\(?0)", 0)
+    rest = F.substr(value, F.length(kept) + 1)
+    return F.concat(kept, _like(rest, _digits(F.regexp_replace(rest, r"\D", ""), key, "phone")))
+
+
+def _identity(value: Column, key: str) -> Column:
+    """Another identity number whose three parts are in use."""
+    part = F.transform(F.split(value, "-"), lambda x: x.cast("long"))
+    area = F.get(part, F.lit(0))
+    pair = permuted(area - F.when(area > 666, 2).otherwise(1), (F.get(part, F.lit(1)) - 1) * 9999 + F.get(part, F.lit(2)) - 1, 898, 99 * 9999, key, "identity")
+    return F.aggregate(F.array(pair), F.lit(""), lambda _, p: F.concat_ws(
+        "-", F.lpad((p["left"] + F.when(p["left"] >= 665, 2).otherwise(1)).cast("string"), 3, "0"),
+        F.lpad((F.floor(p["right"] / 9999) + 1).cast("string"), 2, "0"), F.lpad((p["right"] % 9999 + 1).cast("string"), 4, "0")))
+
+
+def _rest_97(account: Column) -> Column:
+    """The rest of a bank account number by 97, its first four characters moved to the end and letters read as 10 to 35."""
+    plain = F.replace(account, F.lit(" "), F.lit(""))
+    each = F.transform(F.split(F.concat(F.substr(plain, F.lit(5)), F.substring(plain, 1, 4)), ""), lambda c: F.conv(c, 36, 10).cast("int"))
+    return F.aggregate(each, F.lit(0), lambda a, v: ((a * F.when(v > 9, 100).otherwise(10) + v) % 97).cast("int"))
+
+
+def _iban(value: Column, key: str) -> Column:
+    """A bank account of the same country and bank letters; its check digits are right if those of ``value`` are."""
+    rest = F.substr(value, F.lit(5))
+    new = _like(rest, _digits(F.regexp_replace(rest, r"\D", ""), key, "account"))
+
+    def checked(body: Column) -> Column:
+        country = F.substring(value, 1, 2)
+        right = F.lpad((98 - _rest_97(F.concat(country, F.lit("00"), body))).cast("string"), 2, "0")
+        return F.concat(country, F.when(_rest_97(value) == 1, right).otherwise(F.substring(value, 3, 2)), body)
+
+    return F.aggregate(F.array(new), F.lit(""), lambda _, body: checked(body))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -93,12 +139,17 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Another date of the same era; a day that no calendar has, like February 30, stays."""
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1900-01-01").cast("date")).cast("long")
+    """Another date of the same era and spelling; a day that no calendar has, like February 30, stays."""
+    read = F.coalesce(*(F.when(value.rlike(f"^{spelling}$"), F.try_to_date(value, pattern)) for pattern, spelling in DATES.items()))
+
+    def spelled(date: Column) -> Column:
+        return F.coalesce(*(F.when(value.rlike(f"^{spelling}$") & F.try_to_date(value, pattern).isNotNull(), F.date_format(date, pattern)) for pattern, spelling in DATES.items()))
+
+    day = F.datediff(read, F.lit("1900-01-01").cast("date")).cast("long")
     era = F.floor(day / DAY_ROOT**2)
     pair = permuted(F.floor(day % DAY_ROOT**2 / DAY_ROOT), day % DAY_ROOT, DAY_ROOT, DAY_ROOT, key, "date")
-    return F.aggregate(F.array(pair), F.lit(""), lambda _, p: F.coalesce(F.date_add(F.lit("1900-01-01").cast("date"), (
-        era * DAY_ROOT**2 + p["left"] * DAY_ROOT + p["right"]).cast("int")).cast("string"), value))
+    return F.aggregate(F.array(pair), F.lit(""), lambda _, p: F.coalesce(spelled(F.date_add(F.lit("1900-01-01").cast("date"), (
+        era * DAY_ROOT**2 + p["left"] * DAY_ROOT + p["right"]).cast("int"))), value))
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -106,12 +157,17 @@ def pseudonym(value: Column, key: str) -> Column:
     secret = F.sha2(F.concat(F.lit(key + "|"), value), 256)
     token = F.substr(secret, F.lit(1), F.length(value))
     return (F.when(value.contains("@"), F.concat(F.lit("user"), F.substring(secret, 1, 12), F.lit("@mail.invalid")))
-            .when(value.startswith("+"), _phone(value, key))
-            .when(value.contains("."), _address(value, key))
+            .when(value.rlike(f"^(?:{IBAN})$"), _iban(value, key))
+            .when(value.startswith("AKIA") | value.startswith("ASIA"), F.concat(F.substring(value, 1, 4), F.translate(F.upper(F.substring(secret, 1, 16)), "0189", "GHIJ")))
+            .when(value.rlike("^(?:gh._|AIza)"), F.concat(F.substring(value, 1, 4), F.substr(secret, F.lit(1), F.length(value) - 4)))
+            .when(value.contains(":"), F.regexp_replace(F.substring(secret, 1, 32), "(.{4})(?=.)", "$1:"))
+            .when(value.rlike(f"^(?:{NUMBER})$"), _number(value, key))
+            .when(value.rlike(f"^{IDENTITY}$"), _identity(value, key))
             .when(value.rlike(f"^{DATE}$"), _date(value, key))
+            .when(value.rlike(f"^{ADDRESS}$"), _address(value, key))
+            .when(value.rlike(f"^(?:{PHONE})$"), _phone(value, key))
             .when(value.rlike("[a-f]"), token)
-            .when(value.rlike("[A-F]"), F.upper(token))
-            .otherwise(_number(value, key)))
+            .otherwise(F.upper(token)))
 
 
 def pseudonymize(docs: DataFrame, key: str, count: str = "n_replaced") -> DataFrame:
@@ -121,9 +177,9 @@ def pseudonymize(docs: DataFrame, key: str, count: str = "n_replaced") -> DataFr
     a count of 0. Rows are independent of each other, so repeated rows stay
     equal. Other columns stay; one named like ``count`` is replaced.
     """
-    # Only texts with a digit or an at sign can match.
+    # Only texts with a digit, an at sign or the start of an access key can match.
     text = F.col("text")
-    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    found = F.when(text.rlike("[0-9@]|A[KS]IA|AIza|gh[oprsu]_"), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))).otherwise(F.array().cast("array<string>"))
     between = F.split(text, PERSONAL, -1)
     rest = F.transform(found, lambda x: pseudonym(x, key))
     new = F.array_join(F.flatten(F.zip_with(between, rest, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")

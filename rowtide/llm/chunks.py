@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, by content-defined chunks.
+"""Passages that repeat within and across documents, by content-defined chunks.
 
 A gear rolling hash of the last bytes decides where a text may be cut, so cuts
 move with the content when something is inserted before it. From each cut, a
@@ -69,18 +69,19 @@ def chunks(docs: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Spans of text that occur in an earlier document, as (doc_id, start, end, first_doc_id).
+    """Spans of text that occur earlier, as (doc_id, start, end, first_doc_id).
 
-    Positions are UTF-8 bytes. Earlier is a smaller doc_id, and
+    Positions are UTF-8 bytes. Earlier is a smaller doc_id, or a place further
+    ahead in the same document that does not overlap the later one, and
     ``first_doc_id`` has the first copy of the span's beginning. Passages with
     48 bytes between two cuts are found, which nearly every passage of 50 words
     has. Null and short texts have no chunks; rows with a null doc_id are
     ignored, and rows that repeat a doc_id are one document.
     """
     found = chunks(docs.where("doc_id is not null"))
-    repeated = (found.groupBy("digest", "size").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-                .where("first_doc_id < last_doc_id").drop("last_doc_id"))
-    later = found.join(repeated, ["digest", "size"]).where("doc_id > first_doc_id")
+    repeated = (found.groupBy("digest", "size").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last"))
+                .where("first < last").select("digest", "size", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")))
+    later = found.join(repeated, ["digest", "size"]).where("doc_id > first_doc_id or start >= first_start + size")
     # Chunks of a document overlap or adjoin within a span.
     earlier = Window.partitionBy("doc_id").orderBy("start", "size").rowsBetween(Window.unboundedPreceding, -1)
     marked = later.select("doc_id", "first_doc_id", "start", (F.col("start") + F.col("size")).alias("end"), "size")
@@ -90,12 +91,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("first_doc_id", "start").alias("first_doc_id")).drop("span"))
 
 
-def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+def without_spans(docs: DataFrame, spans: DataFrame, listed: str | None = None) -> DataFrame:
     """``docs`` with the bytes of ``spans`` (doc_id, start, end) cut out of each text.
 
-    Characters that a span cuts in two go with it. Other columns stay.
+    Characters that a span cuts in two go with it. Other columns stay. A column
+    named ``listed`` gets the spans of each text, with null where there are none.
     """
-    cut_out = spans.groupBy(F.col("doc_id").alias("cut_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    more = [x for x in spans.columns if x not in ("doc_id", "start", "end")]
+    cut_out = spans.groupBy(F.col("doc_id").alias("cut_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end", *more))).alias("spans"))
 
     @F.arrow_udf("string")
     def rest(texts: pa.Array, cut: pa.Array) -> pa.Array:
@@ -109,9 +112,11 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         return pa.array(kept, pa.string())
 
     joined = docs.join(cut_out, docs["doc_id"] == cut_out["cut_id"], "left")
-    return joined.select(*((rest(docs["text"], cut_out["spans"]).alias("text") if x == "text" else docs[x]) for x in docs.columns))
+    return joined.select(*((rest(docs["text"], cut_out["spans"]).alias("text") if x == "text" else docs[x]) for x in docs.columns),
+                         *([cut_out["spans"].alias(listed)] if listed else []))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every span of ``documents`` that occurs in an earlier document."""
-    return repeated_spans(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """All ``documents`` without the passages that occur earlier, and the spans where those were."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return without_spans(docs, repeated_spans(docs), "spans")

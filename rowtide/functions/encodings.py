@@ -26,12 +26,15 @@ def base64_decimal(c: Column | str, precision: int = 12, scale: int = 2) -> Colu
     ``decimal(precision, scale)``, gives null.
     """
     c = _col(c)
-    raw = F.try_to_binary(c, F.lit("base64"))
-    hexed = F.hex(raw)
+    hexed = F.hex(F.try_to_binary(c, F.lit("base64")))
     sign = F.when(F.substring(hexed, 1, 1) >= F.lit("8"), "F").otherwise("0")
-    short = F.conv(F.lpad(hexed, 16, sign), 16, -10).try_cast(DecimalType(20, 0))
-    value = (short / F.lit(10 ** scale)).try_cast(DecimalType(precision, scale))
-    # Longer values: both halves of 16 bytes, put together as decimals.
+    if precision <= 18:
+        # 15 digits after the sign's padding hold every such value. This short form keeps generated code small.
+        digits = F.ltrim(hexed, sign)
+        short = F.conv(F.lpad(digits, 16, sign), 16, -10).try_cast(DecimalType(20, 0))
+        value = (short / F.lit(10 ** scale)).try_cast(DecimalType(precision, scale))
+        return F.when((F.length(hexed) > 0) & (F.length(digits) <= 15), value)
+    # Both halves of 16 bytes, put together as decimals.
     whole = F.lpad(hexed, 32, sign)
     high = F.conv(F.substring(whole, 1, 16), 16, -10).try_cast(DecimalType(20, 0))
     low = F.conv(F.substring(whole, 17, 16), 16, 10).try_cast(DecimalType(20, 0))
@@ -40,8 +43,7 @@ def base64_decimal(c: Column | str, precision: int = 12, scale: int = 2) -> Colu
     digits = F.lpad(digits, F.greatest(F.length(digits), F.lit(scale + 1)), "0")
     point = F.length(digits) - scale
     text = F.concat(F.when(unscaled < 0, "-").otherwise(""), F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1))
-    return (F.when(F.length(hexed).between(1, 16), value)
-            .when(F.length(hexed).between(17, 32), text.try_cast(DecimalType(precision, scale))))
+    return F.when(F.length(hexed).between(1, 32), text.try_cast(DecimalType(precision, scale)))
 
 
 def iso_instant(c: Column | str) -> Column:

@@ -1,19 +1,19 @@
-"""Running totals and previous rows per key, split so that hot keys spread.
+"""Running totals and neighbouring rows per key, split so that hot keys spread.
 
 A window partitioned by key alone sends all of a key's rows to one task; a
 key holding a third of the data would then run on one core. These operators
-cut the order axis into blocks of about ``rows_per_block`` rows:
-
-1. within each (key, block) a window computes the local running value;
-2. a grouped aggregate gives each (key, block) its total (combined
-   map-side), and a window over those few rows per key gives the sum of all
-   earlier blocks;
-3. an equi-join on (key, block) adds that offset to every row.
-
-Each window partition is bounded by the block size, whatever the skew. The
-block of a row is a monotone function of the first order column, so peers
-(rows equal in all order columns) always share a block. When the input fits
-one block the plain window is used.
+cut the rows, sorted by key and order, into ranges of about
+``rows_per_block`` rows:
+
+1. within each (key, range) a window computes the local value;
+2. a grouped aggregate gives each (key, range) its total or its end rows (combined
+   map-side), and a window over those few rows per key carries them on to the
+   other ranges;
+3. an equi-join on (key, range) brings what was carried to every row.
+
+Each window partition is bounded by the range size, whatever the skew of keys
+or of order values. Peers (rows equal in key and all order columns) always
+share a range. When the input fits one range the plain window is used.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowtide.session import checkpointed
+
 DEFAULT_ROWS_PER_BLOCK = 4_000_000
 
 
@@ -48,21 +50,17 @@ def order_number(df: DataFrame, column: str) -> Column:
     raise TypeError(f"cannot block on a column of type {dtype.simpleString()}")
 
 
-def with_blocks(df: DataFrame, order_col: str, rows_per_block: int) -> tuple[DataFrame, int]:
-    """Add ``_blk``: equal-width ranges of ``order_col`` holding about ``rows_per_block`` rows.
+def in_ranges(df: DataFrame, keys: Sequence[str], orders: Sequence[str],
+              rows_per_block: int) -> tuple[DataFrame, int]:
+    """Add ``_blk``: ranges of (``keys``, ``orders``) holding about ``rows_per_block`` rows each.
 
-    Null order values get block -1, before all others. Returns the frame and
-    the number of blocks. One small aggregate (min, max, count) is read.
+    Spark samples the bounds. The dealt rows are stored in the shared
+    folder, so that all later steps see the same ranges.
     """
-    x = order_number(df, order_col)
-    stats = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    n = stats["n"] or 0
-    blocks = max(1, math.ceil(n / max(1, rows_per_block)))
-    if blocks == 1 or stats["lo"] is None or stats["hi"] == stats["lo"]:
-        return df.withColumn("_blk", F.when(x.isNull(), F.lit(-1)).otherwise(F.lit(0))), 1
-    width = (stats["hi"] - stats["lo"]) / blocks
-    blk = F.least(F.floor((x - F.lit(stats["lo"])) / F.lit(width)), F.lit(blocks - 1)).cast("int")
-    return df.withColumn("_blk", F.when(x.isNull(), F.lit(-1)).otherwise(blk)), blocks
+    blocks = max(1, math.ceil(df.count() / max(1, rows_per_block)))
+    if blocks == 1:
+        return df.withColumn("_blk", F.lit(0)), 1
+    return checkpointed(df.repartitionByRange(blocks, *keys, *orders).withColumn("_blk", F.spark_partition_id())), blocks
 
 
 def running_total(df: DataFrame, key: Sequence[str] | str, value: Column | str,
@@ -79,7 +77,7 @@ def running_total(df: DataFrame, key: Sequence[str] | str, value: Column | str,
     orders = _as_list(order)
     v = F.col(value) if isinstance(value, str) else value
     d = df.withColumn("_v", v)
-    d, blocks = with_blocks(d, orders[0], rows_per_block)
+    d, blocks = in_ranges(d, keys, orders, rows_per_block)
     frame_start, frame_end = Window.unboundedPreceding, Window.currentRow
     part = keys + ["_blk"] if blocks > 1 else keys
     w = Window.partitionBy(*part).orderBy(*[F.col(o).asc_nulls_first() for o in orders])
@@ -102,35 +100,40 @@ def running_total(df: DataFrame, key: Sequence[str] | str, value: Column | str,
             .drop("_v", "_in", "_blk", "_o_blk", "_before", *[f"_o_{k}" for k in keys]))
 
 
-def previous_row(df: DataFrame, key: Sequence[str] | str, order: Sequence[str] | str,
-                 value: Column, name: str = "previous",
-                 rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Add ``name``: ``value`` of the key's previous row by ``order`` (null for the first).
+def neighbours(df: DataFrame, key: Sequence[str] | str, order: Sequence[str] | str, value: Column,
+               previous: str | None = None, following: str | None = None,
+               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Add ``value`` of the key's previous and following row by ``order``, under the names given.
 
+    The first row has no previous and the last no following one: null.
     ``order`` must be unique within a key. ``value`` should be a struct so
-    that a null value and a missing previous row can be told apart.
+    that a null value and a missing row can be told apart.
     """
-    keys = _as_list(key)
-    orders = _as_list(order)
-    d = df.withColumn("_val", value)
-    d, blocks = with_blocks(d, orders[0], rows_per_block)
-    order_cols = [F.col(o).asc_nulls_first() for o in orders]
+    keys, orders = _as_list(key), _as_list(order)
+    d, blocks = in_ranges(df.withColumn("_val", value), keys, orders, rows_per_block)
+    w = Window.partitionBy(*keys, *(["_blk"] if blocks > 1 else [])).orderBy(*[F.col(o).asc_nulls_first() for o in orders])
+    wanted = {name: step for name, step in ((previous, F.lag), (following, F.lead)) if name}
+    local = d.withColumns({name: step("_val").over(w) for name, step in wanted.items()})
     if blocks == 1:
-        w = Window.partitionBy(*keys).orderBy(*order_cols)
-        return d.withColumn(name, F.lag("_val").over(w)).drop("_val", "_blk")
-    w = Window.partitionBy(*keys, "_blk").orderBy(*order_cols)
-    local = d.withColumns({"_lag": F.lag("_val").over(w),
-                           "_first": F.row_number().over(w) == 1})
-    last = (d.groupBy(*keys, "_blk")
-            .agg(F.max_by("_val", F.struct(*[F.col(o) for o in orders])).alias("_last")))
-    prev_w = Window.partitionBy(*keys).orderBy("_blk")
-    carry = last.withColumn("_carry", F.lag("_last").over(prev_w)).drop("_last")
-    carry = carry.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_blk").alias("_o_blk"),
-                         "_carry")
+        return local.drop("_val", "_blk")
+    # Only a range's first and last row of a key have neighbours elsewhere.
+    place = F.struct(*[F.col(o) for o in orders])
+    ends = d.groupBy(*keys, "_blk").agg(F.min_by("_val", place).alias("_first"), F.max_by("_val", place).alias("_last"))
+    across = Window.partitionBy(*keys).orderBy("_blk")
+    ends = ends.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_blk").alias("_o_blk"),
+                       F.lag("_last").over(across).alias("_before"), F.lead("_first").over(across).alias("_after"))
     cond = F.col("_blk") == F.col("_o_blk")
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
-    joined = local.join(carry, cond, "left")
-    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag"))
-    return (joined.withColumn(name, prev)
-            .drop("_val", "_lag", "_first", "_blk", "_o_blk", "_carry", *[f"_o_{k}" for k in keys]))
+    at_end = {name: F.row_number().over(w) == 1 if step is F.lag else F.lead(F.lit(True)).over(w).isNull() for name, step in wanted.items()}
+    joined = local.withColumns({f"_end_{name}": end for name, end in at_end.items()}).join(ends, cond, "left")
+    carried = {name: F.when(F.col(f"_end_{name}"), F.col("_before" if step is F.lag else "_after")).otherwise(F.col(name)) for name, step in wanted.items()}
+    return (joined.withColumns(carried)
+            .drop("_val", "_blk", "_o_blk", "_before", "_after", *[f"_end_{n}" for n in wanted], *[f"_o_{k}" for k in keys]))
+
+
+def previous_row(df: DataFrame, key: Sequence[str] | str, order: Sequence[str] | str,
+                 value: Column, name: str = "previous",
+                 rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Add ``name``: ``value`` of the key's previous row by ``order`` (see :func:`neighbours`)."""
+    return neighbours(df, key, order, value, previous=name, rows_per_block=rows_per_block)

@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.operators.running import previous_row, running_total
+from rowtide.operators.running import neighbours, previous_row, running_total
 
 
 def data(n=400, seed=7):
@@ -51,3 +51,19 @@ def test_previous_row(spark, rows_per_block):
     pdf["prev"] = pdf.groupby("k")["i"].shift(1)
     want = {int(i): (None if pd.isna(p) else int(p)) for i, p in zip(pdf["i"], pdf["prev"])}
     assert got == want
+
+
+def test_equal_first_order_values_of_a_hot_key_are_split(spark, monkeypatch):
+    from rowtide.operators import running
+
+    dealt = []
+    original = running.in_ranges
+    monkeypatch.setattr(running, "in_ranges", lambda *a: dealt.append(original(*a)) or dealt[-1])
+    df = spark.range(2000).select(F.lit("hot").alias("k"), F.lit(1).alias("file"), F.col("id").alias("at"))
+    out = neighbours(df, "k", ["file", "at"], F.struct("at"), "before", "after", rows_per_block=200)
+    rows = {r["at"]: (r.before and r.before["at"], r.after and r.after["at"]) for r in out.collect()}
+    assert rows == {i: (i - 1 if i else None, i + 1 if i < 1999 else None) for i in range(2000)}
+    total = running_total(df, "k", F.lit(1), ["file", "at"], peers=False, rows_per_block=200)
+    assert {r["at"]: r.total for r in total.collect()} == {i: i + 1 for i in range(2000)}
+    for frame, _ in dealt:
+        assert frame.groupBy("_blk").count().agg(F.max("count")).first()[0] <= 400

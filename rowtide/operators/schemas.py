@@ -54,7 +54,7 @@ class Version:
     number: int
     from_pos: tuple[int, ...] | None
     fields: tuple[Field, ...]
-    identities: tuple[int, ...]  # which original column each field descends from
+    identities: tuple[object, ...]  # which column each field descends from: its place in the first schema, or its addition
 
 
 @dataclass(frozen=True)
@@ -137,7 +137,6 @@ def build_versions(first: tuple[Field, ...], changes: list[SchemaChange]) -> lis
     """
     fields = list(first)
     idents = list(range(len(first)))
-    next_ident = len(first)
     versions = [Version(0, None, tuple(fields), tuple(idents))]
     for n, ch in enumerate(changes, start=1):
         names = [f.name for f in fields]
@@ -145,8 +144,7 @@ def build_versions(first: tuple[Field, ...], changes: list[SchemaChange]) -> lis
             if ch.column in names:
                 raise ValueError(f"column {ch.column} already exists")
             fields.append(Field(ch.column, spark_type_name(ch.new_type), "plain", ch.default))
-            idents.append(next_ident)
-            next_ident += 1
+            idents.append((ch.pos, ch.column))
         else:
             if ch.column not in names:
                 raise ValueError(f"{ch.kind}: no column {ch.column}")
@@ -357,5 +355,15 @@ def with_typed_images(df: DataFrame, images: dict[str, str], pos: Column, versio
     return df.withColumns(typed).drop(*parsed, "_pos_for_images")
 
 
+def carried(row: Column, old: Version, new: Version) -> Column:
+    """A struct with the columns of ``old`` as one with those of ``new``.
+
+    Renamed columns keep their values, widened ones are cast, and added ones take their default.
+    """
+    source = dict(zip(old.identities, old.fields))
+    return F.struct(*[(row[source[i].name] if i in source else F.expr(f.default or "null")).cast(f.type).alias(f.name)
+                      for f, i in zip(new.fields, new.identities)])
+
+
 def final_fields(versions: list[Version]) -> tuple[Field, ...]:
     return versions[-1].fields

@@ -77,6 +77,11 @@ def part_committed(spark: SparkSession, path: str) -> bool:
     return any(committed(spark, a) for a in _attempts(spark, path))
 
 
+def part_path(spark: SparkSession, path: str) -> str | None:
+    """Where the committed rows of part ``path`` are."""
+    return next((a for a in _attempts(spark, path) if committed(spark, a)), None)
+
+
 def write_part(df: DataFrame, path: str) -> bool:
     """Write ``df`` as part ``path`` unless it is already committed; True when written.
 
@@ -148,6 +153,12 @@ def _parts(spark: SparkSession, target: str, before: str | None = None) -> tuple
     return parts, newest
 
 
+def batch_parts(spark: SparkSession, target: str) -> dict[str, str]:
+    """The committed batches of a target that was never compacted: their names and where their rows are."""
+    parts, _ = _parts(spark, target)
+    return {path.rsplit("/", 1)[1].split(".retry-", 1)[0]: path for path in parts}
+
+
 def stored_rows(spark: SparkSession, target: str, before_part: str | None = None) -> DataFrame | None:
     """Every stored row (markers included) of committed parts, optionally only
     those of batches before ``before_part`` (a replayed batch reads earlier state only)."""

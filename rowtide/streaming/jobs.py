@@ -135,6 +135,38 @@ def upsert_table_stream(messages: DataFrame, table: CapturedTable, versions: lis
             .trigger(**trigger_options(available_now)).start())
 
 
+def document_table_stream(messages: DataFrame, collection: CapturedTable, target: str, checkpoint: str,
+                          available_now: bool = False) -> StreamingQuery:
+    """Replicate a document collection to a keyed target of id, document (JSON text) and position.
+
+    A change carries the whole document, so it replaces the earlier one with all
+    its fields. Documents need no fixed columns: fields never seen before
+    are kept. A delete carries only the key; its marker keeps older
+    changes that arrive later from bringing the document back.
+    """
+    tag = keyed.run_tag(checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = _table_batch(batch, collection, collection.versions())
+        gone = F.col("op") == "d"
+        rows = events.select(F.col("key").alias("id"), F.when(~gone, F.col("after_json")).alias("document"),
+                             "pos", F.when(gone, F.lit(-1)).otherwise(F.lit(1)).alias("weight"))
+        keyed.upsert_batch(rows, target, ["id"], ["id", "document"], tag, batch_id)
+
+    return (messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**trigger_options(available_now)).start())
+
+
+def text_file_ingest(lines: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Append a stream of lines to a table of Parquet files, each line exactly once.
+
+    The checkpoint records the files read, and the table's own log the files
+    written, so a restart neither loses nor repeats a line.
+    """
+    return (lines.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
+            .trigger(**trigger_options(available_now)).start())
+
+
 def write_versions(spark: SparkSession, target: str, versions: list[Version]) -> None:
     """Store a table's schema versions beside its data, so that a restart sees them."""
     path = f"{target.rstrip('/')}/_versions"

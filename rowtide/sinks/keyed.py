@@ -82,7 +82,7 @@ def part_path(spark: SparkSession, path: str) -> str | None:
     return next((a for a in _attempts(spark, path) if committed(spark, a)), None)
 
 
-def write_part(df: DataFrame, path: str) -> bool:
+def write_part(df: DataFrame, path: str, partition_by: Sequence[str] = (), kind: str = "parquet") -> bool:
     """Write ``df`` as part ``path`` unless it is already committed; True when written.
 
     Nothing is overwritten: when an earlier attempt left the folder
@@ -96,7 +96,7 @@ def write_part(df: DataFrame, path: str) -> bool:
         df.write.format("noop").mode("overwrite").save()
         return False
     target = path if not path_exists(spark, path) else f"{path}.retry-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("errorifexists").partitionBy(*partition_by).format(kind).save(target)
     return True
 
 

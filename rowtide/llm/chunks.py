@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from rowtide.llm.arrays import BYTE_CODES, row_blocks, text_bytes
 
 #: Bits of the gear hash that must be zero at a cut, and bytes that must follow the previous candidate.
-CUT_BITS, CUT_GAP = 4, 8
-#: Least bytes of a chunk, and so of a repeated passage.
+CUT_BITS, CUT_GAP = 4, 12
+#: Least bytes of a chunk.
 MIN_BYTES = 48
+#: Least bytes of a repeated passage, about 20 words: phrases that many texts share stay.
+MIN_SPAN = 128
 
 
 def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -74,21 +76,22 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     Positions are UTF-8 bytes. Earlier is a smaller doc_id, or a place further
     ahead in the same document that does not overlap the later one, and
     ``first_doc_id`` has the first copy of the span's beginning. Passages with
-    48 bytes between two cuts are found, which nearly every passage of 50 words
-    has. Null and short texts have no chunks; rows with a null doc_id are
+    128 bytes between two cuts are found, which nearly every passage of 50 words
+    has; shorter ones are left alone. Null and short texts have no chunks; rows with a null doc_id are
     ignored, and rows that repeat a doc_id are one document.
     """
     found = chunks(docs.where("doc_id is not null"))
-    repeated = (found.groupBy("digest", "size").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last"))
-                .where("first < last").select("digest", "size", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")))
-    later = found.join(repeated, ["digest", "size"]).where("doc_id > first_doc_id or start >= first_start + size")
+    repeated = (found.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last"))
+                .where("first < last").select("digest", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")))
+    later = found.join(repeated, "digest").where("doc_id > first_doc_id or start >= first_start + size")
     # Chunks of a document overlap or adjoin within a span.
     earlier = Window.partitionBy("doc_id").orderBy("start", "size").rowsBetween(Window.unboundedPreceding, -1)
     marked = later.select("doc_id", "first_doc_id", "start", (F.col("start") + F.col("size")).alias("end"), "size")
     marked = marked.withColumn("opens", F.coalesce(F.col("start") > F.max("end").over(earlier), F.lit(True)).cast("int"))
     span = F.sum("opens").over(Window.partitionBy("doc_id").orderBy("start", "size").rowsBetween(Window.unboundedPreceding, 0))
     return (marked.withColumn("span", span).groupBy("doc_id", "span")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("first_doc_id", "start").alias("first_doc_id")).drop("span"))
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("first_doc_id", "start").alias("first_doc_id"))
+            .where(F.col("end") - F.col("start") >= MIN_SPAN).drop("span"))
 
 
 def without_spans(docs: DataFrame, spans: DataFrame, listed: str | None = None) -> DataFrame:

@@ -113,8 +113,8 @@ MIN_COSINE = 0.75
 LICENSE_FILE = r"(?i)^(un)?(licen[sc]e|copying)(\.\w+)?$"
 #: An SPDX line's expression: identifiers joined by AND, OR and WITH.
 SPDX = r"(?i:SPDX-License-Identifier):[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)"
-#: Marks of comments and frames at the ends of lines.
-MARKS = r"(?m)^[ \t\r]*(?:(?:[#*;%!|>=-]+|//+!?|/\*+!?|<!--|\"{3}|'{3}|(?:dnl|REM|rem)\b)[ \t]*)*|[ \t]*(?:\*+/|-->|[*#|])?[ \t\r]*$"
+#: Marks of comments and frames at the ends of lines. Possessive repeats need no stack, however long a line of marks is.
+MARKS = r"(?m)^[ \t\r]*(?:(?:[#*;%!|>=-]+|//+!?|/\*+!?|<!--|\"{3}|'{3}|(?:dnl|REM|rem)\b)[ \t]*+)*+|[ \t]*(?:\*+/|-->|[*#|])?[ \t\r]*$"
 
 
 def _terms(text: Column) -> Column:

@@ -61,8 +61,10 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         F.transform("lines", lambda x: x["i"]).alias("numbers"), F.transform("lines", lambda x: x["hash"]).alias("hashes"),
         F.transform("lines", lambda x: x["length"]).alias("lengths")))).alias("l"))
     numbers, hashes, lengths = (F.col(f"l.{x}") for x in ("numbers", "hashes", "lengths"))
-    windows = numbered.select("key", "text_hash", numbers.alias("numbers"), F.explode(F.array_distinct(F.concat(
-        _windows(numbers, hashes, lengths, min_chars, False), _windows(numbers, hashes, lengths, min_chars, True)))).alias("w"))
+    windows = numbered.select("key", "text_hash", numbers.alias("numbers"), F.explode(F.concat(
+        _windows(numbers, hashes, lengths, min_chars, False),
+        # A window of one line is the same in both directions.
+        F.filter(_windows(numbers, hashes, lengths, min_chars, True), lambda w: w["n"] > 1))).alias("w"))
     windows = saved(windows.select(
         "key", "text_hash", F.col("w.fingerprint").alias("fingerprint"), F.col("w.content").alias("content"),
         F.slice("numbers", F.col("w.first") + 1, F.col("w.n")).alias("covered")))

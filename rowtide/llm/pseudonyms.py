@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 #: Rounds of the Feistel network.
 ROUNDS = 8
 #: What counts as personal: mail addresses, bank accounts, access keys and tokens, network addresses, telephone numbers, dates, identity, card and account numbers.
-MAIL = r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+#: A mail name is tried from its first character only, and nothing is tried twice, so long runs of letters cost no more than others.
+MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 IBAN = r"(?<![\p{L}\p{N}])[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![\p{L}\p{N}])"
 ACCESS_KEY = r"(?<![\p{L}\p{N}])(?:A[KS]IA[A-Z0-9]{16}|gh[oprsu]_[A-Za-z0-9]{36}|AIza[\w-]{35})(?![\p{L}\p{N}])"
 TOKEN = r"(?<![\p{L}\p{N}])(?=[A-Za-z]*\d)(?=\d*[A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])"

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rowtide.llm.arrays import blocks, row_blocks, slice_positions, text_bytes
+from rowtide.llm.graph import saved
 
 #: The split pattern of byte-level vocabularies: contractions, letters, numbers, other signs, white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -124,7 +125,10 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def frequent_words(docs: DataFrame, size: int = TABLE_WORDS) -> list[str]:
-    """The ``size`` words that occur most often in all texts, so that the list has a fixed bound."""
+    """Up to ``size`` words that occur most often in all texts.
+
+    A first small count finds from which frequency on so many words are left, and only those reach the driver.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +140,15 @@ def frequent_words(docs: DataFrame, size: int = TABLE_WORDS) -> list[str]:
                 yield kept.filter(pa.compute.less(pa.compute.binary_length(kept["word"]), 64))
 
     counts = docs.select("text").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word for row in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
+    # Steps of frequency: 16 for each doubling.
+    ranked = saved(counts.where("n > 1").withColumn("step", F.floor(F.log2("n") * 16)))
+    least, left = None, size
+    for row in sorted(ranked.groupBy("step").agg(F.count("*").alias("words")).collect(), reverse=True):
+        left -= row.words
+        if left < 0:
+            break
+        least = row.step
+    return [] if least is None else [row.word for row in ranked.where(F.col("step") >= least).select("word").collect()]
 
 
 def _encoded(texts: pa.Array, table: dict[str, bytes], vocabulary: Vocabulary) -> pa.ListArray:
@@ -185,6 +197,9 @@ def encode(docs: DataFrame, vocabulary: str, ids: str = "ids", table_words: int
             # Ids leave block by block, so neither side holds those of a whole batch.
             for block in blocks(texts):
                 yield _encoded(block, known, used)
+        # Python workers live on: the next stage may need their memory.
+        used.known.clear()
+        used.__dict__.pop("library", None)
 
     # Spark may repeat a deterministic function for every use of its column.
     return docs.withColumn(ids, word_ids.asNondeterministic()(F.col("text")))

@@ -89,6 +89,20 @@ def leaks(docs: DataFrame, benchmark: DataFrame, block_seeds: int = BLOCK_SEEDS)
     return best.select("doc_id", "item_id", "best.n_equal", "best.n_words", "best.start")
 
 
+def leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The ``doc_id`` of each document that gives a benchmark item away.
+
+    Items of one to three words, such as "yes", occur in most texts by chance. They
+    count only where a line of the text has no other words.
+    """
+    found = leaks(docs, benchmark)
+    few = found.where(F.col("n_words") < len(SEEDS[0])).select("doc_id", "item_id")
+    asked = few.join(benchmark.select("item_id", _words(F.col("text")).alias("item")), "item_id").groupBy("doc_id").agg(F.collect_set("item").alias("items"))
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(asked, F.col("id").eqNullSafe(F.col("doc_id")))
+    alone = F.exists(F.split("text", "\n"), lambda line: F.array_contains("items", _words(line)))
+    return found.where(F.col("n_words") >= len(SEEDS[0])).select("doc_id").unionByName(texts.where(alone).select("doc_id")).distinct()
+
+
 def leaked_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All occurrences of ``benchmark`` items in ``documents``."""
     return leaks(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))

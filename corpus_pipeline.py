@@ -25,14 +25,14 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each near-duplicate group, and those without an id."""
-    groups = jaccard.near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(groups, F.col("doc_id") == F.col("copy"), "left_anti")
+    copies = jaccard.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = decontamination.leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select(F.col("doc_id").alias("leaking")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("leaking")), "left_anti")
+    """Documents that give no benchmark item away."""
+    found = decontamination.leaking_documents(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return docs.alias("docs").join(found.alias("found"), F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id")), "left_anti")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

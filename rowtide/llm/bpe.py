@@ -29,7 +29,7 @@ from rowtide.llm.graph import saved
 #: The split pattern of byte-level vocabularies: contractions, letters, numbers, other signs, white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Entries of the broadcast word table, and of the words a worker remembers.
-TABLE_WORDS, REMEMBERED_WORDS = 1 << 16, 1 << 16
+TABLE_WORDS, REMEMBERED_WORDS = 1 << 16, 1 << 15
 #: Tokens decoded at a time.
 BLOCK_TOKENS = 1 << 18
 #: Bytes after which a blank may not start a word: white space, and first bytes of longer white space characters.
@@ -195,11 +195,10 @@ def encode(docs: DataFrame, vocabulary: str, ids: str = "ids", table_words: int
         used = _vocabulary(digest, _Text(text))
         for texts in batches:
             # Ids leave block by block, so neither side holds those of a whole batch.
-            for block in blocks(texts):
+            for block in blocks(texts, 1 << 19):
                 yield _encoded(block, known, used)
-        # Python workers live on: the next stage may need their memory.
-        used.known.clear()
-        used.__dict__.pop("library", None)
+            # Workers live on, and others need the memory that Arrow would keep for later.
+            pa.default_memory_pool().release_unused()
 
     # Spark may repeat a deterministic function for every use of its column.
     return docs.withColumn(ids, word_ids.asNondeterministic()(F.col("text")))

@@ -9,12 +9,28 @@ from pyspark.sql import functions as F
 from rowtide.session import shared_folder
 
 
+#: Makes Spark delete a query's shuffle files when the query ends, not when the driver collects garbage.
+FREES_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(frame: DataFrame) -> DataFrame:
-    """``frame`` written to the shared checkpoint folder and read back, which cuts its lineage."""
-    context = frame.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
-    return frame.checkpoint()
+    """``frame`` written to the shared checkpoint folder and read back, which cuts its lineage.
+
+    Its shuffle files are of no more use then and are deleted at once.
+    """
+    spark = frame.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    before = spark.conf.get(FREES_SHUFFLES, None)
+    spark.conf.set(FREES_SHUFFLES, "true")
+    try:
+        # The setting counts when a query is made, so make a new one.
+        return frame.select("*").checkpoint()
+    finally:
+        if before is None:
+            spark.conf.unset(FREES_SHUFFLES)
+        else:
+            spark.conf.set(FREES_SHUFFLES, before)
 
 
 class KeyFilter:

@@ -156,6 +156,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, l
         for run in row_blocks(sizes, 1 << 20):
             part = batch.slice(*run)
             yield part, list(shingle_sets(part["text"]))
+        # Workers live on after a task, so free memory goes back now.
+        pa.default_memory_pool().release_unused()
 
 
 def _common_shingles(docs: DataFrame) -> np.ndarray:
@@ -182,30 +184,30 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all similar sets among the ``members`` (lane, id, pivot, last) of each lane."""
+    """Links (a, b) that connect all similar sets among the ``members`` of all lanes (id, and the lane's pivot and last set)."""
     # With a pivot and one more set, a lane has no other pair.
     pairs = members.where("id <> pivot").groupBy(F.col("id").alias("a"), F.col("pivot").alias("b")).agg(F.max(F.col("id") != F.col("last")).alias("more"))
     others = members.where("id <> pivot and id <> last").select("last", "pivot").distinct()
     pairs = pairs.join(others.select(F.col("last").alias("a"), F.col("pivot").alias("b"), F.lit(True).alias("also")), ["a", "b"], "left")
     pairs = pairs.select("a", "b", F.coalesce("also", "more").alias("more"))
-    # Differences are kept only where a lane has further pairs.
-    first = saved(_compared(pairs, sets).withColumns({x: F.when(F.col("more"), F.col(x)) for x in ("a_only", "b_only")}))
+    compared = _compared(pairs, sets)
     # Any order serves that all sets of a pivot agree on. First come a set's own
     # rare shingles; last, what nearly every set of a group has and its pivot lacks.
     own_rare, own_common = F.filter("a_only", lambda x: x < 0), F.filter("a_only", lambda x: x >= 0)
     apart = F.concat(F.array_sort(own_rare), F.sort_array("b_only", asc=False), F.array_sort(own_common))
-    outside = first.where("more and not linked")
     # Let e be the size of y's differences from the pivot p. If x is not
     # similar to p but to y, it shares more than (e + (|p| - |y|) / 9) / 2 of
     # them. It also shares all but a quarter of |x| of its own differences, and
     # of |y| of y's. In that order one shared part is then among the first
-    # few of each.
-    gap = F.size("b_only") - F.size("a_only")
+    # few of each. Only those are kept, and only where a lane has further pairs.
+    n_apart, gap = F.size("a_only") + F.size("b_only"), F.size("b_only") - F.size("a_only")
     quarter = (F.floor(F.col("a_size") / 4) + 1).cast("int")
-    prefix = F.least(F.size(apart) - F.floor((F.size(apart) * 9 + gap) / 18), quarter)
+    prefix = F.least(n_apart - F.floor((n_apart * 9 + gap) / 18), quarter).cast("int")
+    first = saved(compared.select("a", "b", "more", "linked", prefix.alias("prefix"), F.when(F.col("more"), F.slice(apart, F.lit(1), quarter)).alias("apart")))
+    outside = first.where("more and not linked")
     index = first.where("more").join(outside.select("b").distinct(), "b", "left_semi").select(
-        "b", F.col("a").alias("y"), F.explode(F.slice(apart, F.lit(1), prefix.cast("int"))).alias("part"))
-    probes = outside.select(F.col("b").alias("pivot"), F.col("a").alias("x"), F.explode(F.slice(apart, F.lit(1), quarter)).alias("sought"))
+        "b", F.col("a").alias("y"), F.explode(F.slice("apart", F.lit(1), F.col("prefix"))).alias("part"))
+    probes = outside.select(F.col("b").alias("pivot"), F.col("a").alias("x"), F.explode("apart").alias("sought"))
     met = index.join(probes, (F.col("b") == F.col("pivot")) & (F.col("part") == F.col("sought")) & (F.col("x") != F.col("y")))
     second = _compared(met.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct(), sets)
     return first.where("linked").select("a", "b").unionByName(second.where("linked").select("a", "b"))
@@ -232,7 +234,7 @@ def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         return docs.select("text").mapInArrow(keys, "lane long, id long")
 
     lanes = saved(keyed().groupBy("lane").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last"))
-    members = saved(keyed(KeyFilter(lanes, "lane", 25)).join(lanes, "lane").distinct())
+    members = saved(keyed(KeyFilter(lanes, "lane", 25)).join(lanes, "lane").select("id", "pivot", "last").distinct())
     sought = context.broadcast(KeyFilter(members.select("id").distinct(), "id"))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,3 +59,21 @@ def on_each_day(states: DataFrame, key: str, days: DataFrame) -> DataFrame:
     until = F.coalesce(F.date_sub(following, 1), F.greatest("day", last))
     spread = states.withColumn("until", until).withColumn("day", F.explode(F.sequence("day", "until"))).drop("until")
     return spread.join(days, "day", "left_semi")
+
+
+def stretches(pieces: DataFrame, key: str, start: str, end: str, columns: Sequence[str],
+              rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Joins adjoining pieces of a key that agree in ``columns`` (nulls are equal).
+
+    A piece lasts from ``start`` up to, but not at, ``end``; a null end is open.
+    Pieces of a key must not overlap. Keys with very many pieces are split over tasks.
+    """
+    near = neighbours(pieces, key, start, F.struct(start, end, F.struct(*columns).alias("row")),
+                      previous="left", following="right", rows_per_block=rows_per_block)
+    row = F.struct(*columns)
+    opens = ~F.coalesce((F.col("left")[end] == F.col(start)) & F.col("left.row").eqNullSafe(row), F.lit(False))
+    closes = ~F.coalesce((F.col("right")[start] == F.col(end)) & F.col("right.row").eqNullSafe(row), F.lit(False))
+    # Without the pieces inside a stretch, its last piece follows its first one.
+    edges = near.select(key, start, end, *columns, opens.alias("opens"), closes.alias("closes")).where("opens or closes")
+    paired = neighbours(edges, key, start, F.struct(end), following="last", rows_per_block=rows_per_block)
+    return paired.where("opens").select(key, start, F.when(F.col("closes"), F.col(end)).otherwise(F.col("last")[end]).alias(end), *columns)

@@ -108,3 +108,14 @@ def test_every_line_of_arriving_files_is_taken_once(spark, scratch):
     found = sorted(tuple(r) for r in spark.read.parquet(target).select("source_file", "value").collect())
     assert found == sorted([("a/one.txt", "x"), ("a/one.txt", ""), ("a/one.txt", "\t y "), ("a/one.txt", "z"),
                             ("two 2.txt", "x"), ("two 2.txt", "x"), ("two 2.txt", "　"), ("old.txt", "last")])
+
+
+def test_running_totals_keep_only_the_columns_they_need(spark, scratch, monkeypatch):
+    spark.createDataFrame([(1, "a", 2, "x" * 50), (2, "a", 3, "y" * 50)], "at int, k string, v long, line string").coalesce(1).write.parquet(f"{scratch}/in")
+    frames, kept = type(spark.range(1)), []
+    persist = frames.persist
+    monkeypatch.setattr(frames, "persist", lambda frame, *args: kept.append(frame.columns) or persist(frame, *args))
+    stream = spark.readStream.schema("at int, k string, v long, line string").parquet(f"{scratch}/in")
+    run_to_completion(lambda: jobs.running_totals_stream(stream, ["k"], "v", ["at"], ["at", "k", "n"], f"{scratch}/out", f"{scratch}/state", f"{scratch}/at", available_now=True))
+    assert sorted(map(tuple, jobs.read_parts(spark, f"{scratch}/out").collect())) == [(1, "a", 2), (2, "a", 5)]
+    assert kept and all("line" not in columns for columns in kept)

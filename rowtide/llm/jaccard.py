@@ -8,15 +8,15 @@ the smaller set's size at most; by the pigeonhole principle, among one lane more
 than that, none of them empty, at least one is equal. Documents that share a
 lane of the same size band are candidates, and their sets are compared exactly.
 
-Shingles of passages that very many documents share are left out of the first
+Shingles of passages that several documents share are left out of the first
 sketch. The bound holds for what remains; only documents made mostly of such
 passages need a second sketch of all their shingles.
 
 Copies never meet pair by pair. In each lane all sets are compared with one
 pivot, the set with most common and fewest rare shingles. Two sets that are both similar to
-the pivot are linked through it. Any other similar pair must share more than
-about half of what sets one of them apart from the pivot, so a second join looks
-only at the rarer half of those differences.
+the pivot are linked through it. The others are compared with all sets of their
+pivot, in blocks of bounded size: one matrix product counts what each two share,
+so that sets travel once for a block and not once for a pair.
 """
 
 from __future__ import annotations
@@ -36,10 +36,10 @@ from rowtide.llm.graph import KeyFilter, components, saved
 WORDS = 5
 #: Least similarity of linked documents, in hundredths. The bounds below rest on it.
 SIMILARITY = 80
-#: At most so many of the commonest shingles are left out of the first sketch.
-COMMON_SHINGLES = 1 << 17
-#: Documents that must share a shingle before it may count as common.
-COMMON_FROM = 24
+#: Documents that must share a shingle before it counts as common.
+COMMON_FROM = 8
+#: Most sets, and shingles of sets, in a block of those that are compared with each other.
+BLOCK_SETS, BLOCK_SHINGLES = 1 << 11, 1 << 22
 
 BLANKS = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256))
@@ -84,7 +84,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield mix((words[first:last] * ORDER[:n]).sum(keepdims=True) + np.uint64(n)) if n else np.zeros(0, dtype=np.uint64)
 
 
-def identity(shingles: np.ndarray, common: np.ndarray) -> int:
+def identity(shingles: np.ndarray, common: KeyFilter) -> int:
     """A number that stands for all documents with this set.
 
     Eight bits say how much rare shingles outweigh common ones, so that the
@@ -96,20 +96,17 @@ def identity(shingles: np.ndarray, common: np.ndarray) -> int:
     return weight << 55 | xxhash.xxh3_64_intdigest(shingles.tobytes()) >> 9
 
 
-def _rare(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
-    if not len(common):
-        return shingles
-    return shingles[common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles]
+def _rare(shingles: np.ndarray, common: KeyFilter) -> np.ndarray:
+    return shingles[~common.has(shingles)]
 
 
-def _short(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The set in half the space: 31 bits of each hash, and the sign for rare shingles, which then sort first.
+def _short(shingles: np.ndarray) -> np.ndarray:
+    """The set in half the space: 32 bits of each hash.
 
     Two different shingles of a pair of sets agree so seldom that it would take
     a pair right at the threshold to notice.
     """
-    rare = np.isin(shingles, _rare(shingles, common), assume_unique=True)
-    return ((shingles >> np.uint64(33)).astype(np.uint32) | rare.astype(np.uint32) << np.uint32(31)).view(np.int32)
+    return (shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def _lanes(shingles: np.ndarray, lanes: int, needed: int, kind: int) -> np.ndarray:
@@ -124,7 +121,7 @@ def _lanes(shingles: np.ndarray, lanes: int, needed: int, kind: int) -> np.ndarr
     return mix(values ^ mix(lane[firsts[:needed]] + sketch))
 
 
-def lane_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+def lane_keys(shingles: np.ndarray, common: KeyFilter) -> np.ndarray:
     """Keys of which any similar document has at least one too.
 
     Size bands start at powers of two; a document whose partners may be in the
@@ -160,27 +157,72 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, l
         pa.default_memory_pool().release_unused()
 
 
-def _common_shingles(docs: DataFrame) -> np.ndarray:
-    """The commonest shingles, sorted. Which ones are listed has no effect on results."""
-
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sets in _sets(batches):
-            values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-            kept = counts > 1
-            yield pa.record_batch({"shingle": values[kept].view(np.int64), "n": counts[kept].astype(np.int64)})
-
-    counts = docs.select("text").mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.where(F.col("n") >= COMMON_FROM).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).select("shingle").toPandas()
-    return np.sort(top["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
+def _common_shingles(docs: DataFrame) -> KeyFilter:
+    """A filter that passes the shingles of at least ``COMMON_FROM`` documents, and few others.
 
+    All shingles are counted, by 32 bits of their hashes, in 1,024 ranges of
+    these. Which ones pass has no effect on results, only on how many
+    documents are compared.
+    """
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Adds to ``pairs`` (a, b) what only a has, what only b has, and whether they are similar enough."""
-    one, other = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
-    both = pairs.join(other, "b").join(one, "a").withColumns(
-        {"a_only": F.array_except("a_set", "b_set"), "b_only": F.array_except("b_set", "a_set")})
-    shared = F.size("a_set") - F.size("a_only")
-    return both.select(*pairs.columns, "a_only", "b_only", F.size("a_set").alias("a_size"), (shared * 100 >= (F.size("b_set") + F.size("a_only")) * SIMILARITY).alias("linked"))
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets in _sets(batches):
+            values = np.sort(np.concatenate([np.zeros(0, np.uint64), *sets]).astype(np.uint32))
+            ranges, firsts = np.unique(values >> 22, return_index=True)
+            slices = pa.ListArray.from_arrays(pa.array(np.append(firsts, len(values)), pa.int32()), pa.array(values.view(np.int32)))
+            yield pa.record_batch({"range": pa.array(ranges, pa.int32()), "shingles": slices})
+
+    def repeated(part: pa.Table) -> pa.Table:
+        values, counts = np.unique(part["shingles"].combine_chunks().flatten().to_numpy().view(np.uint32), return_counts=True)
+        return pa.table({"shingle": values[counts >= COMMON_FROM].astype(np.int64)})
+
+    ranges = docs.select("text").mapInArrow(dealt, "range int, shingles array<int>")
+    return KeyFilter(saved(ranges.groupBy("range").applyInArrow(repeated, "shingle long")), "shingle", 27)
+
+
+def _shared(sets: pa.ListArray, some: np.ndarray) -> np.ndarray:
+    """How many shingles each of ``some`` of the sets shares with each set."""
+    values = sets.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(sets)), np.diff(sets.offsets.to_numpy()))
+    _, columns, counts = np.unique(values, return_inverse=True, return_counts=True)
+    order = np.argsort(columns, kind="stable")
+    order = order[counts[columns[order]] > 1]
+    rows, columns = rows[order], (np.cumsum(counts > 1) - 1)[columns[order]]
+    shared = np.zeros((len(some), len(sets)), dtype=np.float32)
+    for first in range(0, columns[-1] + 1 if len(columns) else 0, 1024):
+        part = slice(*np.searchsorted(columns, [first, first + 1024]))
+        holds = np.zeros((len(sets), min(1024, columns[-1] + 1 - first)), dtype=np.float32)
+        holds[rows[part], columns[part] - first] = 1
+        shared += holds[some] @ holds.T
+    return shared
+
+
+def _trees(linked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and columns of each connected part of a matrix of links."""
+    left = linked.any(axis=1)
+    while left.any():
+        rows, before = np.arange(len(left)) == left.argmax(), 0
+        while rows.sum() > before:
+            before = rows.sum()
+            columns = linked[rows].any(axis=0)
+            rows = linked[:, columns].any(axis=1)
+        yield np.flatnonzero(rows), np.flatnonzero(columns)
+        left &= ~rows
+
+
+def _links_apart(block: pa.Table) -> pa.Table:
+    """Links that connect the similar sets of a block of which one at least is not similar to the pivot."""
+    ids, near = block["a"].to_numpy(), block["linked"].to_numpy()
+    sets, apart = block["shingles"].combine_chunks(), np.flatnonzero(~near)
+    sizes = np.diff(sets.offsets.to_numpy())
+    shared = _shared(sets, apart)
+    linked = shared * 100 >= (sizes[apart][:, None] + sizes - shared) * SIMILARITY
+    linked[np.arange(len(apart)), apart] = False
+    # All sets similar to the pivot are linked already, so they count as one, the pivot.
+    linked = np.column_stack([linked[:, near].any(axis=1), linked[:, apart]])
+    others = np.append(block["b"].to_numpy()[:1], ids[apart])
+    links = [(np.append(ids[apart[rows]], others[columns[1:]]), others[columns[0]]) for rows, columns in _trees(linked)]
+    return pa.table({"a": np.concatenate([ids[:0], *(a for a, _ in links)]), "b": np.repeat([b for _, b in links], [len(a) for a, _ in links]).astype(np.int64)})
 
 
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -190,27 +232,18 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     others = members.where("id <> pivot and id <> last").select("last", "pivot").distinct()
     pairs = pairs.join(others.select(F.col("last").alias("a"), F.col("pivot").alias("b"), F.lit(True).alias("also")), ["a", "b"], "left")
     pairs = pairs.select("a", "b", F.coalesce("also", "more").alias("more"))
-    compared = _compared(pairs, sets)
-    # Any order serves that all sets of a pivot agree on. First come a set's own
-    # rare shingles; last, what nearly every set of a group has and its pivot lacks.
-    own_rare, own_common = F.filter("a_only", lambda x: x < 0), F.filter("a_only", lambda x: x >= 0)
-    apart = F.concat(F.array_sort(own_rare), F.sort_array("b_only", asc=False), F.array_sort(own_common))
-    # Let e be the size of y's differences from the pivot p. If x is not
-    # similar to p but to y, it shares more than (e + (|p| - |y|) / 9) / 2 of
-    # them. It also shares all but a quarter of |x| of its own differences, and
-    # of |y| of y's. In that order one shared part is then among the first
-    # few of each. Only those are kept, and only where a lane has further pairs.
-    n_apart, gap = F.size("a_only") + F.size("b_only"), F.size("b_only") - F.size("a_only")
-    quarter = (F.floor(F.col("a_size") / 4) + 1).cast("int")
-    prefix = F.least(n_apart - F.floor((n_apart * 9 + gap) / 18), quarter).cast("int")
-    first = saved(compared.select("a", "b", "more", "linked", prefix.alias("prefix"), F.when(F.col("more"), F.slice(apart, F.lit(1), quarter)).alias("apart")))
-    outside = first.where("more and not linked")
-    index = first.where("more").join(outside.select("b").distinct(), "b", "left_semi").select(
-        "b", F.col("a").alias("y"), F.explode(F.slice("apart", F.lit(1), F.col("prefix"))).alias("part"))
-    probes = outside.select(F.col("b").alias("pivot"), F.col("a").alias("x"), F.explode("apart").alias("sought"))
-    met = index.join(probes, (F.col("b") == F.col("pivot")) & (F.col("part") == F.col("sought")) & (F.col("x") != F.col("y")))
-    second = _compared(met.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct(), sets)
-    return first.where("linked").select("a", "b").unionByName(second.where("linked").select("a", "b"))
+    one, other = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
+    n_a, n_b, shared = F.size("a_set"), F.size("b_set"), F.size(F.array_intersect("a_set", "b_set"))
+    first = saved(pairs.join(other, "b").join(one, "a").select("a", "b", "more", n_a.alias("n"), (shared * 100 >= (n_a + n_b - shared) * SIMILARITY).alias("linked")))
+    # Sets of a pivot are dealt over blocks, and each two blocks meet once.
+    groups = first.where("more").groupBy("b").agg(F.count("*").alias("n_sets"), F.sum("n").alias("n_shingles"), F.every("linked").alias("done"))
+    n_blocks = F.ceil(F.greatest(F.col("n_sets") / BLOCK_SETS, F.col("n_shingles") / BLOCK_SHINGLES))
+    groups = groups.where("n_sets > 1 and not done").select("b", n_blocks.alias("n_blocks"))
+    own = F.pmod(F.xxhash64("a"), "n_blocks")
+    dealt = first.where("more").join(groups, "b").select("a", "b", "linked", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("met"))
+    blocks = dealt.join(one, "a").select("a", "b", "linked", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), F.col("a_set").alias("shingles"))
+    apart = blocks.groupBy("b", "low", "high").applyInArrow(_links_apart, "a long, b long")
+    return first.where("linked").select("a", "b").unionByName(apart)
 
 
 def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -242,7 +275,7 @@ def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             ids = np.array([identity(x, common.value) for x in sets], dtype=np.int64)
             wanted = sought.value.has(ids.view(np.uint64))
             wanted &= np.isin(np.arange(len(ids)), np.unique(ids, return_index=True)[1])
-            own = [_short(x, common.value) if kept else None for x, kept in zip(sets, wanted)]
+            own = [_short(x) if kept else None for x, kept in zip(sets, wanted)]
             yield pa.record_batch({"doc_id": part["doc_id"], "n_shingles": pa.array(map(len, sets), pa.int64()),
                                    "id": pa.array(ids), "shingles": pa.array(own, pa.list_(pa.int32()))})
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.operators.running import DEFAULT_ROWS_PER_BLOCK, neighbours
+from rowtide.session import checkpointed
 
 
 def row_versions(changelog: DataFrame, key: str, columns: Sequence[str],
@@ -24,8 +25,9 @@ def row_versions(changelog: DataFrame, key: str, columns: Sequence[str],
     null for current rows. A key that receives a large share of all changes
     is split over many tasks.
     """
-    at = changelog.groupBy(key, "pos").agg(
-        F.max("weight").alias("weight"), F.max_by(F.struct(*columns), "weight").alias("row"))
+    # Counting and dealing the rows would each compute them anew.
+    at = checkpointed(changelog.groupBy(key, "pos").agg(
+        F.max("weight").alias("weight"), F.max_by(F.struct(*columns), "weight").alias("row")))
     found = neighbours(at, key, "pos", F.struct("pos"), following="later", rows_per_block=rows_per_block)
     return found.where("weight = 1").select(
         key, F.col("pos").alias("from_pos"), F.col("later.pos").alias("to_pos"), "row.*")

@@ -30,6 +30,20 @@ def test_versions_end_at_the_next_position_of_their_key(spark, rows_per_block):
         (2, (2, 7), (3, 0), "x"), (3, (3, 0), None, "x")}
 
 
+def test_versions_compute_their_changelog_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame([(k % 5, [k], 1, "a") for k in range(40)], "id int, pos array<bigint>, weight int, name string")
+    found = row_versions(rows.mapInPandas(counted, rows.schema), "id", ["name"], rows_per_block=10)
+    assert found.count() == 40
+    assert seen.value == 40
+
+
 def test_open_versions_are_the_current_table(spark, data_root):
     source = f"{data_root}/sf0.001"
     current = members.member_current(spark, source)

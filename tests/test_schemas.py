@@ -47,6 +47,14 @@ def test_images_follow_their_version(spark):
     assert out[4]._fits is False
 
 
+def test_values_are_decoded_once(spark):
+    versions = build_versions((Field("id", "bigint"), Field("at", "timestamp", "epoch_ms")), [])
+    df = spark.createDataFrame([([1], '{"id": 1, "at": 5000}')], "pos array<bigint>, img string")
+    images = with_typed_images(df, {"t": "img"}, F.col("pos"), versions).where("t._fits").select("t.at")
+    assert images.select(F.unix_millis("at").alias("ms")).first().ms == 5000
+    assert images._jdf.queryExecution().optimizedPlan().toString().count("timestamp_millis(") == 1
+
+
 def test_schema_versions_in_spark_match(spark):
     history = spark.createDataFrame([
         (1, "crm", "member", "mysql-bin.000028", 999, "add_column", "level", None, "INT"),

@@ -3,8 +3,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from rowtide.operators.capture import classify_feed
+from rowtide.operators.envelopes import parse_envelopes
 from rowtide.operators.schemas import Field, SchemaChange, build_versions, with_typed_images
-from rowtide.plans.declared import MEMBER_FIRST_SCHEMA
+from rowtide.plans.declared import EMPLOYEES, MEMBER_FIRST_SCHEMA
 from rowtide.plans.members import schema_versions
 
 CHANGES = [
@@ -55,6 +57,15 @@ def test_values_are_decoded_once(spark):
     assert images._jdf.queryExecution().optimizedPlan().toString().count("timestamp_millis(") == 1
 
 
+def test_a_classified_feed_decodes_values_for_their_check_only(spark):
+    rows = spark.createDataFrame([("hr.employees", json.dumps({"op": "c", "after": {"id": 1, "hired_on": day},
+                                   "source": {"connector": "postgresql", "schema": "hr", "table": "employees"}})) for day in (5, "5")], "topic string, msg_value string")
+    found = classify_feed(parse_envelopes(rows), {EMPLOYEES.name: (EMPLOYEES, EMPLOYEES.versions())}).select("reason", "row_key")
+    assert [tuple(r) for r in found.collect()] == [(None, "1"), ("bad_type", "1")]
+    # One check for each of the two images.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("date_from_unix_date(") == 2
+
+
 def test_schema_versions_in_spark_match(spark):
     history = spark.createDataFrame([
         (1, "crm", "member", "mysql-bin.000028", 999, "add_column", "level", None, "INT"),
